@@ -1,0 +1,251 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+
+Each constant computes what the job of the same purpose returns, over the
+landed tables registered as views under their own names (order_lines_raw,
+golden_sales_prior, load_runs). The tests run them in DuckDB and compare the
+rows with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+# The pinned clock of the jobs.
+RUN_TS = "TIMESTAMP '2025-01-01 06:00:00'"
+AS_OF = "DATE '2025-01-01'"
+
+EXPORT_COLUMNS = (
+    "row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, "
+    "segment, country, city, state, postal_code, region, product_id, category, "
+    "sub_category, product_name, sales"
+)
+
+
+def _piece(col: str, i: int) -> str:
+    return f"NULLIF(string_split({col}, '/')[{i}], '')"
+
+
+def _pad(col: str) -> str:
+    n = f"TRY_CAST(trim({col}) AS INTEGER)"
+    return f"CASE WHEN {n} IS NOT NULL THEN printf('%02d', {n}) END"
+
+
+def _date(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END")
+
+
+def _amount(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN TRY_CAST(trim({col}) AS DOUBLE) END")
+
+
+BRONZE_ROWS = f"""
+SELECT *, source_file AS file_path, {RUN_TS} AS execution_datetime,
+       {_piece('order_date', 3)} AS year, {_piece('order_date', 2)} AS month,
+       {_piece('order_date', 1)} AS day
+FROM order_lines_raw
+"""
+
+SILVER_ROWS = f"""
+WITH bronze AS ({BRONZE_ROWS}),
+deduped AS (
+  SELECT {EXPORT_COLUMNS}, year, month, day, min(file_path) AS file_path
+  FROM bronze GROUP BY ALL
+)
+SELECT row_id, order_id, {_date('order_date')} AS order_date,
+       {_date('ship_date')} AS ship_date, ship_mode, customer_id, customer_name, segment,
+       country, city, state, postal_code, region, product_id, category, sub_category,
+       product_name, {_amount('sales')} AS sales, file_path, {RUN_TS} AS execution_datetime,
+       year, {_pad('month')} AS month, {_pad('day')} AS day
+FROM deduped
+"""
+
+SHIPMENT_KEY = "order_id, order_date, shipment_date, shipment_mode, city, year, month, day"
+
+SHIPMENT_CANDIDATES = f"""
+SELECT DISTINCT order_id, order_date, ship_date AS shipment_date, ship_mode AS shipment_mode,
+       city, year, month, day
+FROM ({SILVER_ROWS})
+"""
+
+# New shipments of silver against the prior sales table, nulls matching.
+SALES_DELTA_TUPLES = f"""
+SELECT * FROM ({SHIPMENT_CANDIDATES})
+EXCEPT
+SELECT {SHIPMENT_KEY} FROM golden_sales_prior
+"""
+
+
+def customer_window_counts(windows=(5, 15, 30), exclude_future: bool = False,
+                           distinct_orders: bool = False) -> str:
+    """The customer summary without its lineage columns."""
+    age = f"date_diff('day', order_date, {AS_OF})"
+    lower = f" AND {age} >= 0" if exclude_future else ""
+    if distinct_orders:
+        cols = ",\n       ".join(
+            f"count(DISTINCT order_id) FILTER (WHERE {age} <= {n}{lower}) "
+            f"AS quantity_of_orders_last_{n}_days" for n in windows)
+        total = "count(DISTINCT order_id) AS total_quantity_of_orders"
+    else:
+        cols = ",\n       ".join(
+            f"count(*) FILTER (WHERE {age} <= {n}{lower}) AS quantity_of_orders_last_{n}_days"
+            for n in windows)
+        total = "count(*) AS total_quantity_of_orders"
+    return f"""
+WITH g AS (
+  SELECT customer_id, customer_name, segment, country,
+       {cols},
+       {total}
+  FROM ({SILVER_ROWS}) GROUP BY customer_id, customer_name, segment, country
+)
+SELECT customer_id, string_split(customer_name, ' ')[1] AS customer_first_name,
+       string_split(customer_name, ' ')[2] AS customer_last_name,
+       segment AS customer_segment, country,
+       {", ".join(f"quantity_of_orders_last_{n}_days" for n in windows)},
+       total_quantity_of_orders
+FROM g
+"""
+
+
+CUSTOMER_WINDOW_COUNTS = customer_window_counts()
+
+CUSTOMER_TRAILING_LINES = f"""
+SELECT customer_id,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 7) AS lines_7d,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 28) AS lines_28d,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 90) AS lines_90d,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 365) AS lines_365d,
+       count(*) AS lines_total
+FROM ({SILVER_ROWS}) GROUP BY customer_id
+"""
+
+DUPLICATE_LANDED_ROWS = f"""
+SELECT row_id, order_id, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM order_lines_raw GROUP BY {EXPORT_COLUMNS} HAVING count(*) > 1
+"""
+
+PARSE_FAILURES = f"""
+WITH d AS (
+  SELECT {EXPORT_COLUMNS}, min(source_file) AS file_path FROM order_lines_raw GROUP BY ALL
+), f AS (
+  SELECT *, order_date IS NOT NULL AND ({_date('order_date')}) IS NULL AS od,
+         ship_date IS NOT NULL AND ({_date('ship_date')}) IS NULL AS sd,
+         sales IS NOT NULL AND ({_amount('sales')}) IS NULL AS sa
+  FROM d
+)
+SELECT row_id, order_id, file_path, order_date AS order_date_text,
+       ship_date AS ship_date_text, sales AS sales_text,
+       list_filter([CASE WHEN od THEN 'order_date' END, CASE WHEN sd THEN 'ship_date' END,
+                    CASE WHEN sa THEN 'sales' END], lambda x: x IS NOT NULL) AS reasons
+FROM f WHERE od OR sd OR sa
+"""
+
+PARTITION_KEY_ANOMALIES = f"""
+SELECT year, month, day, count(*) AS lines, count(order_date) AS dated_lines
+FROM ({SILVER_ROWS})
+WHERE NOT coalesce(regexp_full_match(year, '[0-9]{{4}}')
+                   AND regexp_full_match(month, '0[1-9]|1[0-2]')
+                   AND regexp_full_match(day, '[0-9]{{2}}')
+                   AND try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d') IS NOT NULL,
+                   false)
+GROUP BY year, month, day
+"""
+
+PARTITIONS_TOUCHED_BY_FILE = f"""
+SELECT source_file, year, {_pad('month')} AS month, {_pad('day')} AS day, count(*) AS lines
+FROM ({BRONZE_ROWS}) GROUP BY ALL
+"""
+
+LATE_ARRIVALS = f"""
+WITH k AS (
+  SELECT source_file, landed_at, {_piece('order_date', 3)} AS year,
+         {_pad(_piece('order_date', 2))} AS month, {_pad(_piece('order_date', 1))} AS day
+  FROM order_lines_raw
+), f AS (
+  SELECT *, min(landed_at) OVER (PARTITION BY year, month, day) AS first_landed
+  FROM k
+)
+SELECT year, month, day, count(*) AS lines, count(DISTINCT source_file) AS files,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(*) FILTER (WHERE date_diff('day', CAST(timezone('UTC', first_landed) AS DATE),
+                                        CAST(timezone('UTC', landed_at) AS DATE)) > 1) AS late_lines
+FROM f GROUP BY year, month, day
+"""
+
+LANDING_FILE_PROFILE = f"""
+SELECT source_file, min(landed_at) AS landed_at, count(*) AS lines,
+       count(DISTINCT order_id) AS orders,
+       min({_date('order_date')}) AS min_order_date, max({_date('order_date')}) AS max_order_date,
+       count(*) FILTER (WHERE order_date IS NOT NULL AND ({_date('order_date')}) IS NULL)
+         AS bad_dates,
+       count(*) FILTER (WHERE sales IS NOT NULL AND ({_amount('sales')}) IS NULL) AS bad_amounts,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customers
+FROM order_lines_raw GROUP BY source_file
+"""
+
+CUSTOMER_IDENTITY_CONFLICTS = f"""
+SELECT customer_id, count(DISTINCT (customer_name, segment, country)) AS variants,
+       count(*) AS lines
+FROM ({SILVER_ROWS}) WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(DISTINCT (customer_name, segment, country)) > 1
+"""
+
+TARGET_DUPLICATES = f"""
+SELECT {SHIPMENT_KEY}, count(*) AS copies, min(execution_datetime) AS first_loaded,
+       max(execution_datetime) AS last_loaded
+FROM golden_sales_prior GROUP BY ALL HAVING count(*) > 1
+"""
+
+SALES_DRY_RUN = f"""
+SELECT year, month, day, count(*) AS would_append FROM ({SALES_DELTA_TUPLES})
+GROUP BY year, month, day
+"""
+
+DELETED_SHIPMENTS = f"""
+SELECT p.* FROM golden_sales_prior p
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({SHIPMENT_CANDIDATES}) c
+  WHERE c.order_id IS NOT DISTINCT FROM p.order_id
+    AND c.order_date IS NOT DISTINCT FROM p.order_date
+    AND c.shipment_date IS NOT DISTINCT FROM p.shipment_date
+    AND c.shipment_mode IS NOT DISTINCT FROM p.shipment_mode
+    AND c.city IS NOT DISTINCT FROM p.city
+    AND c.year IS NOT DISTINCT FROM p.year
+    AND c.month IS NOT DISTINCT FROM p.month
+    AND c.day IS NOT DISTINCT FROM p.day)
+"""
+
+BRONZE_SILVER_RECONCILIATION = f"""
+WITH b AS (
+  SELECT year, {_pad('month')} AS month, {_pad('day')} AS day, count(*) AS bronze_rows
+  FROM ({BRONZE_ROWS}) GROUP BY ALL
+), s AS (
+  SELECT year, month, day, count(*) AS silver_rows FROM ({SILVER_ROWS}) GROUP BY ALL
+)
+SELECT s.year, s.month, s.day, b.bronze_rows, s.silver_rows,
+       b.bronze_rows - s.silver_rows AS removed
+FROM s JOIN b ON s.year IS NOT DISTINCT FROM b.year AND s.month IS NOT DISTINCT FROM b.month
+             AND s.day IS NOT DISTINCT FROM b.day
+"""
+
+TARGET_SILVER_RECONCILIATION = f"""
+WITH c AS (SELECT *, 1 AS is_c, 0 AS t FROM ({SHIPMENT_CANDIDATES})),
+p AS (SELECT {SHIPMENT_KEY}, 0 AS is_c, 1 AS t FROM golden_sales_prior),
+u AS (
+  SELECT {SHIPMENT_KEY}, max(is_c) AS is_c, sum(t) AS t
+  FROM (SELECT * FROM c UNION ALL SELECT * FROM p) GROUP BY ALL
+)
+SELECT year, month, day, count(*) FILTER (WHERE is_c = 1) AS candidates,
+       CAST(sum(t) AS BIGINT) AS target_rows,
+       count(*) FILTER (WHERE is_c = 1 AND t = 0) AS missing,
+       CAST(coalesce(sum(t) FILTER (WHERE is_c = 0), 0) AS BIGINT) AS extra
+FROM u GROUP BY year, month, day
+"""
+
+SHIPMENT_SOURCE_FILES = f"""
+SELECT order_id, {_date('order_date')} AS order_date, {_date('ship_date')} AS shipment_date,
+       ship_mode AS shipment_mode, city, {_piece('order_date', 3)} AS year,
+       {_pad(_piece('order_date', 2))} AS month, {_pad(_piece('order_date', 1))} AS day,
+       list_sort(list(DISTINCT source_file)) AS files, count(*) AS lines
+FROM order_lines_raw GROUP BY ALL
+"""
