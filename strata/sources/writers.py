@@ -27,7 +27,8 @@ def _check_mode(mode: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (),
-                on_missing: str = "flat", max_records_per_file: int | None = None) -> None:
+                on_missing: str = "flat", max_records_per_file: int | None = None,
+                replace_partitions: bool = False) -> None:
     """Writes ``df`` as Parquet under ``path``.
 
     ``mode`` is one of append, overwrite, ignore, errorifexists; anything else
@@ -41,6 +42,10 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
     holds a large share of the rows into several files instead of one huge
     task. When a key column is missing the write is flat with a warning
     (``on_missing='flat'``) or fails before writing (``on_missing='error'``).
+
+    With ``replace_partitions`` an overwrite replaces only the partitions the
+    rows fall in (dynamic partition overwrite) and leaves all others as they
+    are; new files are staged in a hidden folder until the job commits.
     """
     if not isinstance(df, DataFrame):
         raise TypeError("df must be a DataFrame")
@@ -60,7 +65,8 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
                       UserWarning, stacklevel=2)
         keys = []
     writer_df = df.hint("rebalance", *keys) if keys else df
-    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
+    overwrite_mode = "dynamic" if replace_partitions and keys else "static"
+    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if keys:
