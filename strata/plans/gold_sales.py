@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import new_rows, rename_columns, with_dataset_root, with_run_timestamp
@@ -62,20 +62,32 @@ def partitions_of(df: DataFrame, keys: Iterable[str] = PARTITION_KEYS,
     return [tuple(r) for r in rows]
 
 
-def partition_filter(partitions: list[tuple], keys: Iterable[str] = PARTITION_KEYS):
+# Separator and null marker used to encode a partition's keys as one text
+# value; neither can occur in a partition directory name.
+_KEY_SEP = "\u001f"
+_KEY_NULL = "\u0000"
+
+
+def partition_key(keys: Iterable[str] = PARTITION_KEYS) -> Column:
+    """The partition keys of a row encoded as one text value, nulls
+    included, so that a set of partitions can be matched with one ``IN``."""
+    return F.concat_ws(_KEY_SEP, *[F.coalesce(F.col(k).cast("string"), F.lit(_KEY_NULL))
+                                   for k in keys])
+
+
+def _encode(values: tuple) -> str:
+    return _KEY_SEP.join(_KEY_NULL if v is None else str(v) for v in values)
+
+
+def partition_filter(partitions: list[tuple], keys: Iterable[str] = PARTITION_KEYS) -> Column:
     """A filter selecting exactly the given partitions, null keys included.
 
-    Written as an OR of null-safe equalities on the partition columns only, so
-    Spark applies it as a partition filter while listing the target.
+    It references the partition columns only, so Spark applies it to the
+    partition listing and never opens the other partitions' files; the value
+    list becomes a hash set, so its cost does not grow with the number of
+    partitions per row.
     """
-    keys = list(keys)
-    cond = F.lit(False)
-    for values in partitions:
-        term = F.lit(True)
-        for k, v in zip(keys, values):
-            term = term & F.col(k).eqNullSafe(F.lit(v))
-        cond = cond | term
-    return cond
+    return partition_key(keys).isin([_encode(p) for p in partitions])
 
 
 def load_gold_sales(spark: SparkSession, silver: DataFrame, target_path: str,

@@ -6,6 +6,10 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+# A declared schema lets the listing skip reading any file footer.
+_LISTING_SCHEMA = T.StructType([T.StructField("__listing", T.StringType())])
 
 
 def data_files(spark: SparkSession, path: str) -> set[str]:
@@ -14,6 +18,7 @@ def data_files(spark: SparkSession, path: str) -> set[str]:
     no data file. ``inputFiles`` gives URIs, so escapes such as ``%20`` for a
     blank in a partition value are decoded."""
     try:
-        return {unquote(f) for f in spark.read.parquet(path).inputFiles()}
+        return {unquote(f) for f in
+                spark.read.schema(_LISTING_SCHEMA).parquet(path).inputFiles()}
     except AnalysisException:
         return set()
