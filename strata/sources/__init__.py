@@ -7,6 +7,7 @@ from strata.sources.readers import (
     read_csv_raw,
     read_or_empty,
     read_partitioned,
+    read_text_keys,
 )
 from strata.sources.writers import (
     SAVE_MODES,
@@ -23,5 +24,6 @@ __all__ = [
     "read_csv_raw",
     "read_or_empty",
     "read_partitioned",
+    "read_text_keys",
     "write_table",
 ]

@@ -94,6 +94,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def read_text_keys(spark: SparkSession, path: str,
+                   keys: tuple[str, ...] = ("year", "month", "day")) -> DataFrame:
+    """Reads a partitioned Parquet dataset whose data schema is not known in
+    advance, with the partition keys as text: the stored schema is inferred,
+    then the keys are declared as strings so '03' is not read back as 3."""
+    inferred = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name in keys
+                           else f for f in inferred.fields])
+    return read_partitioned(spark, path, schema)
+
+
 def _error_class(e: AnalysisException) -> str:
     getter = getattr(e, "getCondition", None) or getattr(e, "getErrorClass", None)
     return (getter() if getter else None) or ""
