@@ -147,5 +147,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _is_partition_inferred(have: T.DataType, want: T.DataType) -> bool:
+    """Text keys may be inferred as numbers, dates or timestamps from their
+    directory names; they are read back as text anyway."""
     return isinstance(want, T.StringType) and isinstance(
-        have, (T.IntegerType, T.LongType, T.StringType, T.NullType))
+        have, (T.NumericType, T.StringType, T.NullType, T.DateType, T.TimestampType))
