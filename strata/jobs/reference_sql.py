@@ -76,8 +76,9 @@ SELECT {SHIPMENT_KEY} FROM golden_sales_prior
 
 
 def customer_window_counts(windows=(5, 15, 30), exclude_future: bool = False,
-                           distinct_orders: bool = False) -> str:
-    """The customer summary without its lineage columns."""
+                           distinct_orders: bool = False, dataset_root: str | None = None) -> str:
+    """The customer summary; its lineage columns only when ``dataset_root``
+    is given."""
     age = f"date_diff('day', order_date, {AS_OF})"
     lower = f" AND {age} >= 0" if exclude_future else ""
     if distinct_orders:
@@ -90,6 +91,8 @@ def customer_window_counts(windows=(5, 15, 30), exclude_future: bool = False,
             f"count(*) FILTER (WHERE {age} <= {n}{lower}) AS quantity_of_orders_last_{n}_days"
             for n in windows)
         total = "count(*) AS total_quantity_of_orders"
+    lineage = (f", '{dataset_root}' AS file_path, {RUN_TS} AS execution_datetime"
+               if dataset_root is not None else "")
     return f"""
 WITH g AS (
   SELECT customer_id, customer_name, segment, country,
@@ -101,7 +104,7 @@ SELECT customer_id, string_split(customer_name, ' ')[1] AS customer_first_name,
        string_split(customer_name, ' ')[2] AS customer_last_name,
        segment AS customer_segment, country,
        {", ".join(f"quantity_of_orders_last_{n}_days" for n in windows)},
-       total_quantity_of_orders
+       total_quantity_of_orders{lineage}
 FROM g
 """
 
@@ -249,3 +252,42 @@ SELECT order_id, {_date('order_date')} AS order_date, {_date('ship_date')} AS sh
        list_sort(list(DISTINCT source_file)) AS files, count(*) AS lines
 FROM order_lines_raw GROUP BY ALL
 """
+
+
+SILVER_COLUMNS = (
+    EXPORT_COLUMNS + ", file_path, execution_datetime, year, month, day"
+).split(", ")
+
+SILVER_NULL_PROFILE = f"""
+WITH s AS ({SILVER_ROWS})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) AS rows FROM s" for c in SILVER_COLUMNS)
+
+# The split point of the two-step jobs: rows landed before it form the
+# earlier load.
+SPLIT = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+
+SILVER_OF_TOUCHED_PARTITIONS = f"""
+WITH s AS ({SILVER_ROWS}),
+t AS (
+  SELECT DISTINCT {_piece('order_date', 3)} AS year, {_pad(_piece('order_date', 2))} AS month,
+         {_pad(_piece('order_date', 1))} AS day
+  FROM order_lines_raw WHERE landed_at >= {SPLIT}
+)
+SELECT s.* FROM s WHERE EXISTS (
+  SELECT 1 FROM t WHERE t.year IS NOT DISTINCT FROM s.year
+    AND t.month IS NOT DISTINCT FROM s.month AND t.day IS NOT DISTINCT FROM s.day)
+"""
+
+BRONZE_OF_NEW_FILES = f"""
+SELECT * FROM ({BRONZE_ROWS}) b
+WHERE source_file NOT IN (
+  SELECT DISTINCT source_file FROM order_lines_raw WHERE landed_at < {SPLIT})
+"""
+
+SILVER_OF_MONTH = f"""
+SELECT * FROM ({SILVER_ROWS}) WHERE year = '2023' AND month = '03'
+"""
+
+PRIOR_SALES = "SELECT * FROM golden_sales_prior"

@@ -93,3 +93,28 @@ def test_approx_distinct_orders_within_bounds(spark, tables):
                 errors.append(abs(got - want) / want)
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+SQL_JOBS = [
+    ("silver_null_profile", reports.silver_null_profile, sql.SILVER_NULL_PROFILE),
+    ("distinct_orders", reports.customer_summary_distinct_orders,
+     sql.customer_window_counts(distinct_orders=True, dataset_root=reports.SILVER_ROOT)),
+    ("exclude_future", reports.customer_summary_exclude_future,
+     sql.customer_window_counts(exclude_future=True, dataset_root=reports.SILVER_ROOT)),
+]
+
+
+@pytest.mark.parametrize("name,job,query", SQL_JOBS, ids=[c[0] for c in SQL_JOBS])
+def test_job_matches_sql_with_lineage(spark, tables, name, job, query):
+    assert_same(job(spark, tables), duck(tables), query)
+
+
+def test_incremental_jobs_match_sql(spark, small_dir):
+    from strata.jobs import incremental
+
+    con = duck(small_dir)
+    assert_same(incremental.silver_partition_refresh(spark, small_dir), con,
+                sql.SILVER_OF_TOUCHED_PARTITIONS)
+    assert_same(incremental.bronze_incremental_files(spark, small_dir), con,
+                sql.BRONZE_OF_NEW_FILES)
+    assert_same(incremental.date_range_backfill(spark, small_dir), con, sql.SILVER_OF_MONTH)
