@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import date_piece, pad_key, parse_strict_date
-from strata.jobs.common import AS_OF, RUN_TS, landing, prior_sales
-from strata.operators import dedupe_rows, new_rows, trailing_counts
+from strata.jobs.common import AS_OF, RUN_TS, fresh_layout, landing, prior_sales
+from strata.operators import dedupe_rows, missing_rows, new_rows, trailing_counts
 from strata.operators import profiles
 from strata.plans import bronze_frame, customer_summary, sales_delta, shipment_candidates
-from strata.plans import silver_frame
+from strata.plans import load_silver, silver_frame
+from strata.sources import write_table
 from strata.plans.gold_sales import shipment_tuples
 from strata.schemas import EXPORT_COLUMNS, GOLD_SALES_COLUMNS, PARTITION_KEYS, SHIPMENT_KEY
 
@@ -43,7 +44,7 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_id", "order_id", "copies", "files", "first_landed_at", "last_landed_at")
 
 
-def parse_failure_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated landed rows whose order date, ship date or amount text is
     present but does not parse, with the failing fields."""
     deduped = dedupe_rows(landing(spark, tables_dir).withColumnRenamed("source_file", "file_path"),
@@ -51,6 +52,19 @@ def parse_failure_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.parse_failures(deduped)
 
 
+def parse_failure_quarantine(spark: SparkSession, tables_dir: str,
+                             run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The silver load with its side output: silver is written (rows that
+    fail to parse stay in it with nulls) and the parse failures are written
+    beside it; returns the failures read back."""
+    layout = fresh_layout(spark, "parse_failure_quarantine")
+    load_silver(bronze_rows(spark, tables_dir, run_ts), layout.silver, run_ts)
+    failures = parse_failures(spark, tables_dir)
+    path = f"{layout.root}/silver/quarantine_parse_failures"
+    write_table(failures, path, "errorifexists")
+    return spark.read.schema(failures.schema).parquet(path)
+
+
 def partition_key_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver partition keys that name no real day, with their rows."""
     return profiles.partition_key_anomalies(silver_rows(spark, tables_dir))
@@ -145,8 +159,6 @@ def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 def gold_sales_deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales rows that no current silver shipment supports."""
-    from strata.operators import missing_rows
-
     cands = shipment_candidates(silver_rows(spark, tables_dir))
     return missing_rows(prior_sales(spark, tables_dir), cands, SHIPMENT_KEY)
 

@@ -49,7 +49,7 @@ def sales_delta(silver: DataFrame, target: DataFrame, dataset_root: str,
 
 
 def partitions_of(df: DataFrame, keys: Iterable[str] = PARTITION_KEYS,
-                  limit: int = 100_000) -> list[tuple]:
+                  limit: int = 100_000) -> list[tuple] | None:
     """The distinct partition keys of ``df``, gathered on the driver.
 
     Partition keys are calendar days, so their number is small; the list is

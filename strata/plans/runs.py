@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import days_since, name_part
@@ -68,7 +68,7 @@ def summaries_as_of_runs(landing: DataFrame, schedule: Sequence[Run], dataset_ro
     stamps = F.array(*[F.lit(r.run_ts).cast("timestamp") for r in schedule])
     spread = counts.withColumn("k", F.explode(F.sequence(F.col("first_run"), F.lit(n_runs))))
     spread = spread.withColumns({
-        "run_id": F.element_at(run_ids, F.col("k")),
+        "run_id": F.element_at(run_ids, F.col("k")).cast("bigint"),
         "as_of": F.element_at(as_ofs, F.col("k")),
         "execution_datetime": F.element_at(stamps, F.col("k")),
     })

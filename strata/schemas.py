@@ -98,3 +98,9 @@ CUSTOMER_SUMMARY_COLUMNS = [
     "quantity_of_orders_last_30_days", "total_quantity_of_orders", FILE_PATH,
     EXECUTION_DATETIME,
 ]
+
+CUSTOMER_SCHEMA = T.StructType(
+    [T.StructField(c, S) for c in CUSTOMER_SUMMARY_COLUMNS[:5]]
+    + [T.StructField(c, T.LongType()) for c in CUSTOMER_SUMMARY_COLUMNS[5:9]]
+    + [T.StructField(FILE_PATH, S), T.StructField(EXECUTION_DATETIME, T.TimestampType())]
+)

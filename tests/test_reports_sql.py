@@ -10,7 +10,7 @@ from tests.helpers import assert_same, duck
 
 CASES = [
     (reports.duplicate_row_report, sql.DUPLICATE_LANDED_ROWS),
-    (reports.parse_failure_quarantine, sql.PARSE_FAILURES),
+    (reports.parse_failures, sql.PARSE_FAILURES),
     (reports.partition_key_anomalies, sql.PARTITION_KEY_ANOMALIES),
     (reports.partitions_touched_by_file, sql.PARTITIONS_TOUCHED_BY_FILE),
     (reports.late_arrival_by_partition, sql.LATE_ARRIVALS),
