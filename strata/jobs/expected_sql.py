@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+"""SQL (DuckDB dialect) stating what the jobs compute, where SQL can state it.
 
 Each constant computes what the job of the same purpose returns, over the
 landed tables registered as views under their own names (order_lines_raw,

@@ -1,10 +1,10 @@
-"""Reports and layer plans against the reference SQL, on the small and odd tables."""
+"""Reports and layer plans against SQL stating the same results, on the small and odd tables."""
 
 import os
 
 import pytest
 
-from strata.jobs import reference_sql as sql
+from strata.jobs import expected_sql as sql
 from strata.jobs import reports
 from tests.helpers import assert_same, duck
 
