@@ -291,3 +291,88 @@ SELECT * FROM ({SILVER_ROWS}) WHERE year = '2023' AND month = '03'
 """
 
 PRIOR_SALES = "SELECT * FROM golden_sales_prior"
+
+# The building blocks, one statement each.
+
+DATE_PARTITION_KEYS = f"""
+SELECT row_id, source_file, order_date, {_piece('order_date', 3)} AS year,
+       {_piece('order_date', 2)} AS month, {_piece('order_date', 1)} AS day
+FROM order_lines_raw
+"""
+
+PADDED_PARTITION_KEYS = f"""
+SELECT row_id, source_file, {_piece('order_date', 3)} AS year,
+       {_pad(_piece('order_date', 2))} AS month, {_pad(_piece('order_date', 1))} AS day
+FROM order_lines_raw
+"""
+
+PARSED_DATES = f"""
+SELECT row_id, source_file, order_date AS order_date_text, {_date('order_date')} AS order_date,
+       ship_date AS ship_date_text, {_date('ship_date')} AS ship_date
+FROM order_lines_raw
+"""
+
+PARSED_AMOUNTS = f"""
+SELECT row_id, source_file, sales AS sales_text, {_amount('sales')} AS sales
+FROM order_lines_raw
+"""
+
+SPLIT_NAMES = """
+SELECT DISTINCT customer_name, string_split(customer_name, ' ')[1] AS customer_first_name,
+       string_split(customer_name, ' ')[2] AS customer_last_name
+FROM order_lines_raw
+"""
+
+DEDUPED_LANDED_ROWS = f"""
+SELECT {EXPORT_COLUMNS}, min(source_file) AS file_path FROM order_lines_raw GROUP BY ALL
+"""
+
+SHIPMENTS_EXCEPT_ALL_PRIOR = f"""
+SELECT * FROM ({SHIPMENT_CANDIDATES})
+EXCEPT ALL
+SELECT {SHIPMENT_KEY} FROM golden_sales_prior
+"""
+
+CUSTOMER_GROUP_LINES = f"""
+SELECT customer_id, customer_name, segment, country, count(*) AS total_quantity_of_orders
+FROM ({SILVER_ROWS}) GROUP BY customer_id, customer_name, segment, country
+"""
+
+CUSTOMER_GROUP_WINDOW_LINES = f"""
+SELECT customer_id, customer_name, segment, country,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 5)
+         AS quantity_of_orders_last_5_days,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 15)
+         AS quantity_of_orders_last_15_days,
+       count(*) FILTER (WHERE date_diff('day', order_date, {AS_OF}) <= 30)
+         AS quantity_of_orders_last_30_days,
+       count(*) AS total_quantity_of_orders
+FROM ({SILVER_ROWS}) GROUP BY customer_id, customer_name, segment, country
+"""
+
+PRIOR_SHIPMENT_COLUMNS = f"SELECT {SHIPMENT_KEY} FROM golden_sales_prior"
+
+RUN_STAMPED_ROWS = f"SELECT row_id, source_file, {RUN_TS} AS execution_datetime FROM order_lines_raw"
+
+SILVER_AGES = f"""
+SELECT row_id, file_path, order_date, date_diff('day', order_date, {AS_OF}) AS age
+FROM ({SILVER_ROWS})
+"""
+
+SILVER_RECENCY_FLAGS = f"""
+SELECT row_id, file_path, order_date,
+       date_diff('day', order_date, {AS_OF}) <= 5 AS last_5_days,
+       date_diff('day', order_date, {AS_OF}) <= 15 AS last_15_days,
+       date_diff('day', order_date, {AS_OF}) <= 30 AS last_30_days
+FROM ({SILVER_ROWS})
+"""
+
+RENAMED_SHIPMENT_COLUMNS = f"""
+SELECT order_id, ship_date AS shipment_date, ship_mode AS shipment_mode,
+       segment AS customer_segment
+FROM ({SILVER_ROWS})
+"""
+
+CANDIDATES_WITH_ROOT = f"""
+SELECT *, 'silver/sales_dataset' AS file_path FROM ({SHIPMENT_CANDIDATES})
+"""
