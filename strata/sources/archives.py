@@ -5,7 +5,10 @@ files (one row per archive, as ``spark.read.format("binaryFile")`` lists
 them) and unpacked inside ``mapInPandas``: each task opens the archives of
 its partition, streams their CSV members through Python's C-coded CSV parser
 and emits record batches. Nothing is extracted to disk and nothing passes
-through the driver. The rest (naming, typing, lineage, partition keys) is
+through the driver. Spark bounds each Arrow batch handed to the reader by
+bytes (``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MB by default) as
+well as by rows, so a batch holds only a few large archives, and each member
+is read as a stream rather than loaded whole. The rest (naming, typing, lineage, partition keys) is
 ordinary Spark expressions.
 
 An archive that is not a readable zip file, or holds a CSV member that does
