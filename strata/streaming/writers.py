@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,27 +55,60 @@ def _pruned(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 class SilverDedupeWriter:
     """Appends to silver the rows of each batch whose data silver does not
-    hold yet (all export columns compared, nulls matching)."""
+    hold yet (all export columns compared, nulls matching).
+
+    A batch's new rows are staged at a path named by the batch id before
+    anything else is written. A replayed batch reuses its staged rows, and
+    the append adds only staged rows silver still lacks, so every write that
+    follows is a repeatable function of the staged set.
+    """
 
     def __init__(self, silver_path: str, staging_root: str):
         self.silver_path = silver_path
         self.staging_root = staging_root
 
+    def _silver(self, spark, rows: DataFrame) -> DataFrame:
+        return _pruned(read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False), rows)
+
     def new_silver_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows that were new to silver when the batch first ran."""
+        spark = batch.sparkSession
+        staged = f"{self.staging_root}/new_rows_batch_{batch_id}"
+        if _committed(spark, staged):
+            return spark.read.schema(SILVER_SCHEMA).parquet(staged)
+        return self._stage(batch, staged)
+
+    def _stage(self, batch: DataFrame, staged: str) -> DataFrame:
         spark = batch.sparkSession
-        rows = _first_copies(batch, _now())
-        staged = f"{self.staging_root}/silver_batch_{batch_id}"
-        write_table(rows, staged, "overwrite")
-        rows = spark.read.schema(SILVER_SCHEMA).parquet(staged)
-        seen = _pruned(read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False), rows)
-        compare = EXPORT_COLUMNS
-        fresh_keys = new_rows(rows, seen, compare)
-        return rows.join(fresh_keys, [rows[c].eqNullSafe(fresh_keys[c]) for c in compare],
-                         "left_semi")
+        rows_path = f"{staged}_rows"
+        write_table(_first_copies(batch, _now()), rows_path, "overwrite")
+        rows = spark.read.schema(SILVER_SCHEMA).parquet(rows_path)
+        fresh_keys = new_rows(rows, self._silver(spark, rows), EXPORT_COLUMNS)
+        fresh = rows.join(fresh_keys, [rows[c].eqNullSafe(fresh_keys[c]) for c in EXPORT_COLUMNS],
+                          "left_semi")
+        write_table(fresh, staged, "overwrite")
+        return spark.read.schema(SILVER_SCHEMA).parquet(staged)
+
+    def append(self, fresh: DataFrame) -> None:
+        """Appends the staged rows silver does not hold yet."""
+        spark = fresh.sparkSession
+        missing = new_rows(fresh, self._silver(spark, fresh), EXPORT_COLUMNS)
+        rows = fresh.join(missing, [fresh[c].eqNullSafe(missing[c]) for c in EXPORT_COLUMNS],
+                          "left_semi")
+        write_table(rows, self.silver_path, "append", PARTITION_KEYS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.new_silver_rows(batch, batch_id)
-        write_table(fresh, self.silver_path, "append", PARTITION_KEYS)
+        self.append(self.new_silver_rows(batch, batch_id))
+
+
+def _committed(spark, path: str) -> bool:
+    """Whether a staged write at ``path`` finished: its job commit leaves the
+    ``_SUCCESS`` marker (the Hadoop committers' default)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 class SalesAppendWriter:
@@ -134,10 +168,8 @@ class CustomerSummaryWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = self.silver.new_silver_rows(batch, batch_id)
-        staged = f"{self.state_root}/fresh_{batch_id}"
-        write_table(fresh, staged, "overwrite")
-        fresh = spark.read.schema(SILVER_SCHEMA).parquet(staged)
-        write_table(fresh, self.silver_path, "append", PARTITION_KEYS)
+        # Counts first, from the staged rows: a replay after any later step
+        # recomputes this version from the same rows and the previous one.
         counts = counts_by_date(fresh)
         previous = self._previous_counts(spark, batch_id)
         if previous is not None:
@@ -147,6 +179,7 @@ class CustomerSummaryWriter:
                   .withColumn("batch_id", F.lit(batch_id)))
         write_table(counts, self.counts_path, "overwrite", ["batch_id"],
                     replace_partitions=True)
+        self.silver.append(fresh)
         current = (spark.read.parquet(self.counts_path)
                    .where(F.col("batch_id") == batch_id).drop("batch_id"))
         summary = summary_from_counts(current, self.as_of, self.run_ts, self.dataset_root)

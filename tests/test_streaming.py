@@ -72,3 +72,20 @@ def test_silver_stream_replay_adds_nothing(spark, small_dir, tmp_root):
     n = read_partitioned(spark, silver_path, SILVER_SCHEMA).count()
     writer(batch, 1)
     assert read_partitioned(spark, silver_path, SILVER_SCHEMA).count() == n
+
+
+def test_summary_writer_replay_after_silver_append(spark, small_dir, tmp_root):
+    """A batch replayed after its silver append (as after a crash before the
+    summary was published) still counts its rows once."""
+    src = landing_folder(spark, small_dir, tmp_root)
+    silver_path = os.path.join(tmp_root, "silver")
+    customer_path = os.path.join(tmp_root, "customer")
+    writer = CustomerSummaryWriter(silver_path, os.path.join(tmp_root, "state"), customer_path,
+                                   AS_OF, RUN_TS, "root")
+    batch = spark.read.schema(landing(spark, small_dir).schema).parquet(src)
+    writer(batch, 0)
+    first = spark_rows(spark.read.parquet(customer_path))
+    writer(batch, 0)
+    assert spark_rows(spark.read.parquet(customer_path)) == first
+    want = customer_summary(reports.silver_rows(spark, small_dir), AS_OF, RUN_TS, "root")
+    assert first == spark_rows(want)
