@@ -77,7 +77,13 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
 def write_counted(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (),
                   **kwargs) -> int:
     """``write_table`` that also returns the number of rows written, counted
-    while writing instead of by a second pass over the data."""
+    while writing instead of by a second pass over the data.
+
+    ``ignore`` is refused: it may skip the write, and then there is nothing to
+    count.
+    """
+    if _check_mode(mode) == "ignore":
+        raise ValueError("a counted write cannot use mode 'ignore'")
     obs = Observation("rows_written")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), path, mode,
                 partition_by, **kwargs)
