@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import pad_key, parse_amount, parse_strict_date, utc_day
@@ -87,8 +87,10 @@ def late_arrivals(landing_keys: DataFrame) -> DataFrame:
     that landed more than one calendar day after the first landing day.
 
     Rows are first reduced to one per (partition, file, landing day); the
-    first landing day of each partition is then a window minimum over those
-    few rows.
+    first landing day of each partition is an aggregate joined back on the
+    keys (one row per partition, so adaptive execution can broadcast it or
+    split a hot partition's rows across tasks), never a window holding a
+    whole partition in one task.
     """
     per_file_day = landing_keys.groupBy(
         *PARTITION_KEYS, "source_file", utc_day("landed_at").alias("landed_day")
@@ -97,9 +99,12 @@ def late_arrivals(landing_keys: DataFrame) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    w = Window.partitionBy(*PARTITION_KEYS)
-    marked = per_file_day.withColumn(
-        "first_day", utc_day(F.min("first_landed_at").over(w)))
+    firsts = per_file_day.groupBy(*PARTITION_KEYS).agg(
+        utc_day(F.min("first_landed_at")).alias("first_day"))
+    firsts = firsts.select(*[F.col(k).alias(f"__{k}") for k in PARTITION_KEYS], "first_day")
+    marked = per_file_day.join(
+        firsts, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in PARTITION_KEYS]
+    ).drop(*[f"__{k}" for k in PARTITION_KEYS])
     return marked.groupBy(*PARTITION_KEYS).agg(
         F.sum("n").alias("lines"),
         F.count_distinct("source_file").alias("files"),
