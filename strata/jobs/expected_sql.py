@@ -376,3 +376,108 @@ FROM ({SILVER_ROWS})
 CANDIDATES_WITH_ROOT = f"""
 SELECT *, 'silver/sales_dataset' AS file_path FROM ({SHIPMENT_CANDIDATES})
 """
+
+# The run clock as an instant, for unions with stored instants.
+RUN_INSTANT = "TIMESTAMPTZ '2025-01-01 06:00:00+00'"
+
+# Distinct landed rows with the landing time of their first copy.
+_FIRST_LANDED_ROWS = f"""
+SELECT {EXPORT_COLUMNS}, min(landed_at) AS first_landed FROM order_lines_raw GROUP BY ALL
+"""
+
+CUSTOMER_SUMMARIES_PER_RUN = f"""
+WITH d AS ({_FIRST_LANDED_ROWS}),
+s AS (
+  SELECT r.run_id, r.as_of, r.run_ts, d.customer_id, d.customer_name, d.segment, d.country,
+         {_date('d.order_date')} AS order_date
+  FROM load_runs r JOIN d ON d.first_landed < r.landed_until
+)
+SELECT run_id, customer_id, string_split(customer_name, ' ')[1] AS customer_first_name,
+       string_split(customer_name, ' ')[2] AS customer_last_name,
+       segment AS customer_segment, country,
+       count(*) FILTER (WHERE date_diff('day', order_date, as_of) <= 5)
+         AS quantity_of_orders_last_5_days,
+       count(*) FILTER (WHERE date_diff('day', order_date, as_of) <= 15)
+         AS quantity_of_orders_last_15_days,
+       count(*) FILTER (WHERE date_diff('day', order_date, as_of) <= 30)
+         AS quantity_of_orders_last_30_days,
+       count(*) AS total_quantity_of_orders,
+       'silver/sales_dataset' AS file_path, run_ts AS execution_datetime
+FROM s GROUP BY run_id, as_of, run_ts, customer_id, customer_name, segment, country
+"""
+
+MULTI_VERSION_ORDERS = f"""
+WITH t AS (
+  SELECT {SHIPMENT_KEY}, execution_datetime FROM golden_sales_prior
+  UNION ALL
+  SELECT *, {RUN_INSTANT} FROM ({SALES_DELTA_TUPLES})
+), v AS (
+  SELECT {SHIPMENT_KEY}, min(execution_datetime) AS f, max(execution_datetime) AS l
+  FROM t GROUP BY ALL
+)
+SELECT order_id, count(*) AS versions, min(f) AS first_loaded, max(l) AS last_loaded
+FROM v GROUP BY order_id HAVING count(*) > 1
+"""
+
+_PRIOR_AND_DELTA_COUNTS = f"""
+p AS (SELECT count(*) AS n FROM golden_sales_prior),
+d AS (SELECT count(*) AS n FROM ({SALES_DELTA_TUPLES}))
+"""
+
+LAYER_ROW_COUNTS = f"""
+WITH {_PRIOR_AND_DELTA_COUNTS}
+SELECT 'bronze' AS dataset, (SELECT count(*) FROM order_lines_raw) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM ({SILVER_ROWS}))
+UNION ALL SELECT 'sales_delta', (SELECT n FROM d)
+UNION ALL SELECT 'sales', (SELECT n FROM p) + (SELECT n FROM d)
+UNION ALL SELECT 'customer', (SELECT count(*) FROM ({CUSTOMER_WINDOW_COUNTS}))
+"""
+
+SAVE_MODE_OUTCOMES = f"""
+WITH {_PRIOR_AND_DELTA_COUNTS}
+SELECT 'append' AS mode, 'written' AS outcome, p.n + d.n AS rows_after FROM p, d
+UNION ALL SELECT 'overwrite', 'written', d.n FROM d
+UNION ALL SELECT 'ignore', 'skipped', p.n FROM p
+UNION ALL SELECT 'errorifexists', 'error', p.n FROM p
+"""
+
+GUARDED_APPEND_CALLS = f"""
+WITH {_PRIOR_AND_DELTA_COUNTS}
+SELECT 1 AS call, d.n AS appended, p.n + d.n AS target_rows, d.n > 0 AS new_files FROM p, d
+UNION ALL SELECT 2, 0, p.n + d.n, false FROM p, d
+"""
+
+RUN_REPLAY_COUNTS = f"""
+WITH runs AS (
+  SELECT run_id, landed_until, lag(landed_until) OVER (ORDER BY run_id) AS previous_until
+  FROM load_runs
+),
+r AS ({_FIRST_LANDED_ROWS}),
+tuples AS (
+  SELECT order_id, {_date('order_date')} AS order_date, {_date('ship_date')} AS shipment_date,
+         ship_mode AS shipment_mode, city, {_piece('order_date', 3)} AS year,
+         {_pad(_piece('order_date', 2))} AS month, {_pad(_piece('order_date', 1))} AS day,
+         min(first_landed) AS first_landed
+  FROM r GROUP BY ALL
+),
+fresh AS (
+  SELECT t.* FROM tuples t WHERE NOT EXISTS (
+    SELECT 1 FROM golden_sales_prior p
+    WHERE p.order_id IS NOT DISTINCT FROM t.order_id
+      AND p.order_date IS NOT DISTINCT FROM t.order_date
+      AND p.shipment_date IS NOT DISTINCT FROM t.shipment_date
+      AND p.shipment_mode IS NOT DISTINCT FROM t.shipment_mode
+      AND p.city IS NOT DISTINCT FROM t.city AND p.year IS NOT DISTINCT FROM t.year
+      AND p.month IS NOT DISTINCT FROM t.month AND p.day IS NOT DISTINCT FROM t.day)
+)
+SELECT run_id,
+  (SELECT count(*) FROM order_lines_raw o WHERE o.landed_at < runs.landed_until) AS lines_seen,
+  (SELECT count(*) FROM r WHERE r.first_landed < runs.landed_until) AS silver_rows,
+  (SELECT count(*) FROM fresh f WHERE f.first_landed < runs.landed_until
+     AND (runs.previous_until IS NULL OR f.first_landed >= runs.previous_until)) AS appended,
+  (SELECT count(*) FROM golden_sales_prior)
+    + (SELECT count(*) FROM fresh f WHERE f.first_landed < runs.landed_until) AS target_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT customer_id, customer_name, segment, country FROM r
+                         WHERE r.first_landed < runs.landed_until)) AS customers
+FROM runs
+"""
