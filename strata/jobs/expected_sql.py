@@ -374,7 +374,7 @@ FROM ({SILVER_ROWS})
 """
 
 CANDIDATES_WITH_ROOT = f"""
-SELECT *, 'silver/sales_dataset' AS file_path FROM ({SHIPMENT_CANDIDATES})
+SELECT *, 'lake/silver/sales_dataset' AS file_path FROM ({SHIPMENT_CANDIDATES})
 """
 
 # The run clock as an instant, for unions with stored instants.
@@ -402,7 +402,7 @@ SELECT run_id, customer_id, string_split(customer_name, ' ')[1] AS customer_firs
        count(*) FILTER (WHERE date_diff('day', order_date, as_of) <= 30)
          AS quantity_of_orders_last_30_days,
        count(*) AS total_quantity_of_orders,
-       'silver/sales_dataset' AS file_path, run_ts AS execution_datetime
+       'lake/silver/sales_dataset' AS file_path, run_ts AS execution_datetime
 FROM s GROUP BY run_id, as_of, run_ts, customer_id, customer_name, segment, country
 """
 
@@ -481,3 +481,35 @@ SELECT run_id,
                          WHERE r.first_landed < runs.landed_until)) AS customers
 FROM runs
 """
+
+# The silver dataset as golden rows record it.
+SILVER_LINEAGE = "'lake/silver/sales_dataset'"
+
+_GOLDEN_COLUMNS = (
+    f"order_id, order_date, shipment_date, shipment_mode, city, {SILVER_LINEAGE} AS file_path, "
+    f"{RUN_TS} AS execution_datetime, year, month, day"
+)
+
+APPENDED_SALES = f"SELECT {_GOLDEN_COLUMNS} FROM ({SALES_DELTA_TUPLES})"
+
+FIRST_LOAD_SALES = f"SELECT {_GOLDEN_COLUMNS} FROM ({SHIPMENT_CANDIDATES})"
+
+SALES_AFTER_LOAD = f"""
+SELECT order_id, order_date, shipment_date, shipment_mode, city, file_path,
+       execution_datetime, year, month, day FROM golden_sales_prior
+UNION ALL
+SELECT order_id, order_date, shipment_date, shipment_mode, city, {SILVER_LINEAGE},
+       {RUN_INSTANT}, year, month, day FROM ({SALES_DELTA_TUPLES})
+"""
+
+PARTIAL_BATCH_SALES = f"""
+SELECT {_GOLDEN_COLUMNS} FROM (
+  SELECT DISTINCT order_id, order_date, ship_date AS shipment_date, ship_mode AS shipment_mode,
+         city, year, month, day
+  FROM ({SILVER_ROWS.replace("FROM order_lines_raw", f"FROM order_lines_raw WHERE landed_at >= {SPLIT}")})
+  EXCEPT
+  SELECT {SHIPMENT_KEY} FROM golden_sales_prior
+)
+"""
+
+CUSTOMER_SUMMARY = customer_window_counts(dataset_root="lake/silver/sales_dataset")

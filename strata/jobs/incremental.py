@@ -69,7 +69,7 @@ def gold_sales_partial_batch(spark: SparkSession, tables_dir: str,
     seed_sales_target(spark, tables_dir, layout)
     batch = _landed_from(spark, tables_dir, batch_from)
     silver = silver_frame(bronze_frame(batch, run_ts), run_ts)
-    _, appended = load_gold_sales(spark, silver, layout.sales, layout.silver, run_ts,
+    _, appended = load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run_ts,
                                   layout.staging("sales_delta"), prune_partitions=True)
     return appended
 
@@ -223,10 +223,10 @@ def load_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         silver_rows = write_counted(silver_frame(bronze_frame(visible, run.run_ts), run.run_ts),
                                     silver_path, "errorifexists")
         silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
-        appended, _ = load_gold_sales(spark, silver, layout.sales, layout.silver, run.run_ts,
+        appended, _ = load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run.run_ts,
                                       layout.staging(f"sales_delta_{run.run_id}"))
         target_rows = read_partitioned(spark, layout.sales, GOLD_SALES_SCHEMA).count()
-        customers = customer_summary(silver, run.as_of, run.run_ts, layout.silver).count()
+        customers = customer_summary(silver, run.as_of, run.run_ts, layout.silver_lineage).count()
         results.append((run.run_id, visible.count(), silver_rows, appended, target_rows,
                         customers))
     return spark.createDataFrame(results, _REPLAY_RESULT)
@@ -240,10 +240,10 @@ def gold_sales_rerun_unchanged(spark: SparkSession, tables_dir: str,
     layout = fresh_layout(spark, "gold_sales_rerun_unchanged")
     seed_sales_target(spark, tables_dir, layout)
     silver = silver_frame(bronze_frame(landing(spark, tables_dir), run_ts), run_ts)
-    load_gold_sales(spark, silver, layout.sales, layout.silver, run_ts,
+    load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run_ts,
                     layout.staging("sales_delta_1"))
     before = data_files(spark, layout.sales)
-    again, _ = load_gold_sales(spark, silver, layout.sales, layout.silver, rerun_ts,
+    again, _ = load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, rerun_ts,
                                layout.staging("sales_delta_2"))
     if again != 0 or data_files(spark, layout.sales) != before:
         raise RuntimeError("an unchanged rerun changed the sales table")

@@ -17,13 +17,13 @@ from strata.jobs.common import AS_OF, RUN_TS, fresh_layout, landing, prior_sales
 from strata.operators import dedupe_rows, missing_rows, new_rows, trailing_counts
 from strata.operators import profiles
 from strata.plans import bronze_frame, customer_summary, sales_delta, shipment_candidates
-from strata.plans import load_silver, silver_frame
+from strata.plans import Layout, load_silver, silver_frame
 from strata.sources import write_table
 from strata.plans.gold_sales import shipment_tuples
 from strata.schemas import EXPORT_COLUMNS, GOLD_SALES_COLUMNS, PARTITION_KEYS, SHIPMENT_KEY
 
-# The silver dataset root that golden rows built by reports point at.
-SILVER_ROOT = "silver/sales_dataset"
+# The silver dataset as golden rows built by reports record it.
+SILVER_ROOT = Layout(root="").silver_lineage
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
