@@ -513,3 +513,7 @@ SELECT {_GOLDEN_COLUMNS} FROM (
 """
 
 CUSTOMER_SUMMARY = customer_window_counts(dataset_root="lake/silver/sales_dataset")
+
+LANDED_ROWS = "SELECT * FROM order_lines_raw"
+
+LANDED_EXPORT_COLUMNS = f"SELECT {EXPORT_COLUMNS} FROM order_lines_raw"
