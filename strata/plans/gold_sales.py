@@ -90,24 +90,33 @@ def partition_filter(partitions: list[tuple], keys: Iterable[str] = PARTITION_KE
     return partition_key(keys).isin([_encode(p) for p in partitions])
 
 
-def load_gold_sales(spark: SparkSession, silver: DataFrame, target_path: str,
-                    dataset_root: str, run_ts: dt.datetime, staging_path: str,
-                    prune_partitions: bool = False) -> tuple[int, DataFrame]:
-    """Appends the new shipments of ``silver`` to the sales table at
-    ``target_path``.
+def read_target(spark: SparkSession, silver: DataFrame, target_path: str,
+                prune_partitions: bool = False) -> DataFrame:
+    """The sales target a load compares ``silver`` with.
 
     A missing path or empty directory is a table with no rows; any other read
-    failure raises before anything is written. With ``prune_partitions`` only
-    the target partitions whose keys occur in ``silver`` are read, which
-    gives the same result because the keys are among the compared columns.
-
-    Returns the number of appended rows and the appended rows. Nothing is
-    written when there are none.
+    failure raises. With ``prune_partitions`` only the partitions whose keys
+    occur in ``silver`` are read (a filter on the partition columns alone, so
+    the other partitions' files are never opened); this gives the same delta
+    because the keys are among the compared columns.
     """
     target = read_or_empty(spark, target_path, GOLD_SALES_SCHEMA)
     if prune_partitions:
         parts = partitions_of(shipment_tuples(silver))
         if parts is not None:
             target = target.where(partition_filter(parts)) if parts else target.limit(0)
+    return target
+
+
+def load_gold_sales(spark: SparkSession, silver: DataFrame, target_path: str,
+                    dataset_root: str, run_ts: dt.datetime, staging_path: str,
+                    prune_partitions: bool = False) -> tuple[int, DataFrame]:
+    """Appends the new shipments of ``silver`` to the sales table at
+    ``target_path`` (see ``read_target`` for how the target is read).
+
+    Returns the number of appended rows and the appended rows. Nothing is
+    written when there are none.
+    """
+    target = read_target(spark, silver, target_path, prune_partitions)
     delta = sales_delta(silver, target, dataset_root, run_ts)
     return append_if_nonempty(delta, target_path, staging_path, PARTITION_KEYS)

@@ -2,6 +2,7 @@
 plans, and partition filters reaching the scan."""
 
 import os
+import re
 
 from strata.jobs import reports
 from strata.jobs.common import AS_OF, RUN_TS, prior_sales
@@ -45,3 +46,24 @@ def test_partition_filter_prunes_the_listing(spark, small_dir, tmp_root):
     assert "PartitionFilters: [" in p and "PartitionFilters: []" not in p
     assert {(r.year, r.month, r.day) for r in df.collect()} <= {("2023", "03", "05"),
                                                                  (None, None, None)}
+
+
+def test_partial_batch_reads_only_touched_target_partitions(spark, small_dir, tmp_root):
+    from pyspark.sql import functions as F
+
+    from strata.jobs.common import landing
+    from strata.plans import bronze_frame, silver_frame
+    from strata.plans.gold_sales import read_target
+
+    path = os.path.join(tmp_root, "sales")
+    write_table(prior_sales(spark, small_dir), path, "errorifexists", PARTITION_KEYS)
+    day = (landing(spark, small_dir).where(F.col("order_date").rlike(r"^[0-9]{2}/[0-9]{2}/2023$"))
+           .agg(F.min("order_date")).collect()[0][0])
+    batch = landing(spark, small_dir).where(F.col("order_date") == day)
+    silver = silver_frame(bronze_frame(batch, RUN_TS), RUN_TS)
+    target = read_target(spark, silver, path, prune_partitions=True)
+    p = plan(sales_delta(silver, target, "root", RUN_TS))
+    assert re.search(r"PartitionFilters: \[[^\]]+\]", p)
+    d, m, y = day.split("/")
+    keys = {(r.year, r.month, r.day) for r in target.select(*PARTITION_KEYS).collect()}
+    assert keys <= {(y, m, d)}
