@@ -66,3 +66,42 @@ def test_archive_bronze_rows_are_the_zip_rows(spark, small_dir):
     assert sorted(map(repr, got.select(*cols).collect())) == \
         sorted(map(repr, want.select(*cols).collect()))
     assert got.where(F.col("year").isNull() & F.col("order_date").rlike("/.*/")).count() == 0
+
+
+def _python_archive_scan(tables_dir):
+    """Unreadable archives and drifted headers, found with plain Python."""
+    import csv
+    import io
+    import zipfile
+
+    import pyarrow.parquet as pq
+
+    from strata.schemas import EXPORT_HEADER
+
+    bad, drift = set(), set()
+    for r in pq.read_table(f"{tables_dir}/landing_archives.parquet").to_pylist():
+        try:
+            z = zipfile.ZipFile(io.BytesIO(r["content"]))
+            texts = {m.filename: z.read(m).decode("utf-8") for m in z.infolist()
+                     if not m.is_dir() and m.filename.lower().endswith(".csv")}
+        except Exception:
+            bad.add((r["path"], r["length"]))
+            continue
+        for name, text in texts.items():
+            header = next(csv.reader(io.StringIO(text.removeprefix("\ufeff"))), [])
+            if header != EXPORT_HEADER:
+                drift.add((r["path"], name))
+    return bad, drift
+
+
+def test_archive_quarantine_and_drift_match_python(spark, data_root):
+    import os
+
+    for name in ("sf0.001", "odd"):
+        d = os.path.join(data_root, name)
+        if not os.path.exists(os.path.join(d, "landing_archives.parquet")):
+            continue
+        bad, drift = _python_archive_scan(d)
+        got_bad = {(r.path, r.length) for r in archives.archive_quarantine(spark, d).collect()}
+        got_drift = {(r.path, r.member) for r in archives.archive_header_drift(spark, d).collect()}
+        assert got_bad == bad and got_drift == drift
