@@ -72,6 +72,14 @@ def test_null_profile_matches_column_counts(spark, tables):
 
 
 def test_approx_distinct_orders_within_bounds(spark, tables):
+    check_approx_distinct_orders(spark, tables)
+
+
+def test_approx_distinct_orders_within_bounds_larger(spark, data_root):
+    check_approx_distinct_orders(spark, os.path.join(data_root, "sf0.01"))
+
+
+def check_approx_distinct_orders(spark, tables):
     approx = {r["customer_id"]: r for r in
               reports.customer_distinct_orders_approx(spark, tables).collect()}
     exact = duck(tables).sql(f"""
