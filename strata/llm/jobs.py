@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import repeats, simhash
+from strata.llm import quality_rules, repeats, simhash
 from strata.llm.staging import corpus_table
 
 
@@ -26,3 +26,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeats.without_repeats(docs, width=200).select(
         "digest", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     return docs.select("doc_id", repeats.text_digest().alias("digest")).join(kept, "digest").drop("digest")
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers of the documents labelled as good and not toxic."""
+    return corpus_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's rule counts, n-gram score and whether it is kept."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_rules.judged(docs, trusted_documents(spark, tables_dir)).select(
+        "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "score")
