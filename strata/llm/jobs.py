@@ -7,10 +7,15 @@ table of identifiers, counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import quality_rules, repeats, simhash
+from strata.llm import (byte_pairs, nearest, packing, personal_data, quality_model, quality_rules, repeats,
+                        secret_scan, simhash)
+from strata.llm.chat_perspectives import perspectives
+from strata.llm.spans import base_only, number_of, written
 from strata.llm.staging import corpus_table
 
 
@@ -38,3 +43,66 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality_rules.judged(docs, trusted_documents(spark, tables_dir)).select(
         "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "score")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and random tokens."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(docs, secret_scan.evidence_limit(docs))
+    return found.select(
+        "doc_id", *[number_of(F.col("spans"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(written(base_only(F.col("spans"))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
+
+
+def personal_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds addresses, card numbers and phone numbers."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.trained_judge(docs))
+    return found.select(
+        "doc_id", *[number_of(F.col("spans"), k).alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(written(base_only(F.col("spans"))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in training windows of 4096 tokens."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return sequence_pieces(docs)
+
+
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` packed with the word tokenizer of the folder TOKENIZER_DIR names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed(docs, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-pair ids and of what they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_pairs.round_trip(corpus_table(spark, tables_dir, "documents"), path)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw a fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = corpus_table(spark, tables_dir, "labels").where(~held_out)
+    scores = quality_model.quality_scores(corpus_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = corpus_table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as chat training turns, once for each participant."""
+    return perspectives(corpus_table(spark, tables_dir, "conversations"))
