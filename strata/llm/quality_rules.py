@@ -9,6 +9,8 @@ over its own n-grams.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,73 +18,83 @@ from strata.llm.staging import staged
 
 SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 10_000
-SMOOTHING = 1.0
+SMOOTHING = 5.0
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, v: total + v)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in runs of three words that occur more than once."""
+
+    def covered(starts: Column) -> Column:
+        return F.aggregate(F.transform(starts, lambda at, i: F.least(
+            F.lit(3), F.coalesce(F.get(starts, i + 1) - at, F.lit(3)))), F.lit(0), lambda n, v: n + v)
+
+    def starts(runs: Column) -> Column:
+        return F.array_sort(F.transform(F.filter(runs, lambda r, i: (
+            r.run == F.get(runs, i + 1).run) | ((i > 0) & (
+                r.run == F.get(runs, F.greatest(i - 1, F.lit(0))).run))), lambda r: r["at"]))
+
+    def among(runs: Column) -> Column:
+        ordered = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("run"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _bound(
+            _bound(ordered, starts), covered)).otherwise(0)
+
+    def runs(hashes: Column) -> Column:
+        return F.transform(F.slice(hashes, 3, F.greatest(F.size(hashes) - 2, F.lit(0))), lambda h, i: (
+            F.xxhash64(h, F.get(hashes, i), F.get(hashes, i + 1))))
+
+    return _bound(_bound(F.transform(words, lambda w: F.xxhash64(w)), runs), among)
 
 
-def with_base_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``.
+def base_counts(text: Column) -> Column:
+    """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``.
 
     Words end at ASCII white space. A repeated line holds a word and equals an
     earlier line; repeated words lie in runs of three words that occur twice or
     more in the text, the first occurrence included. A null text has no words.
     """
-    text = F.coalesce("text", F.lit(""))
-    columns = [c for c in docs.columns if c not in COUNTS]
-    words = docs.select(
-        *columns,
-        F.filter(F.split(text, SPACE), lambda w: w != "").alias("_words"),
-        F.length(F.regexp_replace(text, SPACE, "")).cast("bigint").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
-    size = F.size("_words")
-    runs = words.select(
-        *columns, "word_chars", "n_symbols", size.cast("bigint").alias("n_words"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        F.when(size > 2, F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.xxhash64(
-            F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))).alias("_runs"))
-    ordered = runs.withColumn("_runs", F.when(
-        F.size(F.array_distinct("_runs")) < F.size("_runs"),
-        F.array_sort(F.transform("_runs", lambda h, i: F.struct(h.alias("run"), i.alias("at"))))))
-    repeated = ordered.withColumn("_runs", F.array_sort(F.transform(F.filter(
-        "_runs", lambda r, i: (r.run == F.get("_runs", i + 1).run) | (
-            (i > 0) & (r.run == F.get("_runs", F.greatest(i - 1, F.lit(0))).run))),
-        lambda r: r["at"])))
-    covered = _sum(F.transform("_runs", lambda at, i: F.least(
-        F.lit(3), F.coalesce(F.get("_runs", i + 1) - at, F.lit(3))).cast("bigint")))
-    return repeated.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("bigint"))).select(
-        *columns, *COUNTS)
+    text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    words = F.array_remove(F.split(text, SPACE), "")
+    counts = [
+        _bound(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))),
+        F.length(F.regexp_replace(text, SPACE, "")),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+        _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))]
+    return _bound(F.struct(*[c.alias(n) for c, n in zip(counts, "wcsl")]), lambda c: F.struct(*[
+        v.cast("bigint").alias(n) for v, n in zip((c.w.n, c.c, c.s, c.l, c.w.repeated), COUNTS)]))
 
 
 def ngram_buckets(text: Column) -> Column:
     """Buckets of a text's words, signs and pairs of neighbours, lower-cased."""
     tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"), 0)
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-    return F.flatten(F.transform(
-        F.arrays_zip(hashes.alias("a"), F.slice(hashes, 2, 1 << 30).alias("b")),
-        lambda p: F.when(p.b.isNull(), F.array(F.pmod(p.a, F.lit(BUCKETS)))).otherwise(
-            F.array(F.pmod(p.a, F.lit(BUCKETS)), F.pmod(F.xxhash64(p.a, p.b), F.lit(BUCKETS))))))
+    return _bound(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.transform(
+        F.concat(h, F.transform(F.slice(h, 2, F.greatest(F.size(h) - 1, F.lit(0))), lambda t, i: (
+            F.xxhash64(t, F.get(h, i))))), lambda v: F.pmod(v, F.lit(BUCKETS))))
 
 
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row with the log ratio of every bucket, trusted texts to all texts.
 
     Counts cover all rows of ``docs``; those whose ``doc_id`` is in
-    ``trusted_ids`` form the target.
+    ``trusted_ids`` form the target. ``SMOOTHING`` n-grams are added to the target's
+    count and to the count its share of the corpus would give, so a bucket with
+    little evidence weighs about 0.
     """
     ids = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    counts = (docs.where("text is not null").select("doc_id", "text").join(ids, "doc_id", "left")
+    counts = (docs.where("text is not null").select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")
               .select("trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("target")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"))
     filled = staged(every.join(counts, "bucket", "left").na.fill(0), "ngram-counts")
     total = filled.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-    ratio = F.log((F.col("target") + SMOOTHING) / (F.col("all_target") + SMOOTHING * BUCKETS)) - F.log(
-        (F.col("raw") + SMOOTHING) / (F.col("all_raw") + SMOOTHING * BUCKETS))
+    expected = F.col("raw") * F.col("all_target") / F.greatest("all_raw", F.lit(1))
+    ratio = F.log((F.col("target") + SMOOTHING) / (expected + SMOOTHING))
     return filled.join(F.broadcast(total)).agg(F.transform(
         F.array_sort(F.collect_list(F.struct("bucket", ratio.alias("weight")))),
         lambda b: b.weight).alias("weights"))
@@ -99,21 +111,21 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 50,
     n-grams the trusted texts lack scores well below. ``kept`` is true for texts
     that pass the base rules and score ``min_score`` or more: the same text gets
     the same verdict everywhere. A null text has no words and fails. Rows and other
-    columns stay; columns of these names are replaced. Without trusted texts every
-    n-gram is rated by its corpus frequency alone.
+    columns stay; columns of these names are replaced. Without trusted texts all
+    scores are 0.
     """
     new = [*COUNTS, "base_failed", "score", "kept"]
     columns = [c for c in docs.columns if c not in new]
     weights = staged(bucket_weights(docs, trusted_ids), "ngram-weights").scalar()
-    counted = with_base_counts(docs.select(*columns)).select(
-        "*", ((F.col("n_words") < min_words) | (100 * F.col("n_repeat_words")
-              > max_repeat_percent * F.col("n_words"))).alias("base_failed"),
-        ngram_buckets(F.coalesce("text", F.lit(""))).alias("_buckets"), weights.alias("_weights"))
-    score = F.aggregate("_buckets", F.lit(0.0), lambda total, b: total + F.get(
-        "_weights", b.cast("int"))) / F.greatest(F.size("_buckets"), F.lit(1))
-    return counted.withColumn("score", score).select(
-        *columns, *COUNTS, "base_failed", "score",
-        (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept"))
+    ratio = _bound(ngram_buckets(F.coalesce("text", F.lit(""))), lambda buckets: F.aggregate(
+        buckets, F.lit(0.0), lambda total, b: total + F.get("_weights", b.cast("int"))
+    ) / F.greatest(F.size(buckets), F.lit(1)))
+    failed = (F.col("_base.n_words") < min_words) | (
+        100 * F.col("_base.n_repeat_words") > max_repeat_percent * F.col("_base.n_words"))
+    rated = docs.select(*columns, weights.alias("_weights")).select(
+        *columns, base_counts(F.col("text")).alias("_base"), ratio.alias("score"))
+    return rated.select(*columns, "_base.*", failed.alias("base_failed"), "score",
+                        (~failed & (F.col("score") >= min_score)).alias("kept"))
 
 
 def passing(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.quality_rules import COUNTS, judged, passing, with_base_counts
+from strata.llm.quality_rules import base_counts, judged, passing
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,7 +40,7 @@ def rows():
 
 def test_counts_match_plain_python(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_words string, score int")
-    got = with_base_counts(docs).select("doc_id", *COUNTS).collect()
+    got = docs.select("doc_id", base_counts(F.col("text")).alias("c")).select("doc_id", "c.*").collect()
     want = {r[0]: plain_counts(r[1]) for r in rows}
     assert len(got) == len(rows)
     for r in got:
