@@ -22,7 +22,7 @@ from strata.jobs.reports import SILVER_ROOT
 from strata.operators import new_rows
 from strata.plans import bronze_frame, load_bronze, load_gold_sales, load_silver, silver_frame
 from strata.plans.gold_customer import customer_summary
-from strata.plans.gold_sales import partition_filter, partitions_of
+from strata.plans.gold_sales import in_partitions_of
 from strata.plans.incremental import (
     null_safe_semi,
     refresh_silver_partitions,
@@ -168,10 +168,7 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
             window = window & (F.col("landed_at") >= F.lit(previous))
         previous = run.landed_until
         batch = silver_keys(landed.where(window)).select(*compare).distinct()
-        seen = read_or_empty(spark, seen_path, _SEEN_SCHEMA, verify=False)
-        parts = partitions_of(batch)
-        if parts is not None:
-            seen = seen.where(partition_filter(parts)) if parts else seen.limit(0)
+        seen = in_partitions_of(read_or_empty(spark, seen_path, _SEEN_SCHEMA, verify=False), batch)
         fresh = new_rows(batch, seen, compare)
         staged = f"{layout.root}/state/fresh_{run.run_id}"
         write_table(fresh, staged, "errorifexists")

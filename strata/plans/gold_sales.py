@@ -48,20 +48,6 @@ def sales_delta(silver: DataFrame, target: DataFrame, dataset_root: str,
     return delta.select(*GOLD_SALES_COLUMNS)
 
 
-def partitions_of(df: DataFrame, keys: Iterable[str] = PARTITION_KEYS,
-                  limit: int = 100_000) -> list[tuple] | None:
-    """The distinct partition keys of ``df``, gathered on the driver.
-
-    Partition keys are calendar days, so their number is small; the list is
-    still capped, and ``None`` is returned past the cap so that callers fall
-    back to comparing against the whole target.
-    """
-    rows = df.select(*keys).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [tuple(r) for r in rows]
-
-
 # Separator and null marker used to encode a partition's keys as one text
 # value; neither can occur in a partition directory name.
 _KEY_SEP = "\u001f"
@@ -90,21 +76,29 @@ def partition_filter(partitions: list[tuple], keys: Iterable[str] = PARTITION_KE
     return partition_key(keys).isin([_encode(p) for p in partitions])
 
 
+def in_partitions_of(table: DataFrame, rows: DataFrame,
+                     keys: Iterable[str] = PARTITION_KEYS) -> DataFrame:
+    """The rows of ``table`` in partitions that ``rows`` has keys of.
+
+    A semi-join on the partition columns alone: the keys stay in Spark whatever
+    their number, and Spark prunes the table's partitions with them at run time.
+    """
+    touched = rows.select(partition_key(keys).alias("_touched")).distinct()
+    return table.join(touched, partition_key(keys) == F.col("_touched"), "left_semi")
+
+
 def read_target(spark: SparkSession, silver: DataFrame, target_path: str,
                 prune_partitions: bool = False) -> DataFrame:
     """The sales target a load compares ``silver`` with.
 
     A missing path or empty directory is a table with no rows; any other read
     failure raises. With ``prune_partitions`` only the partitions whose keys
-    occur in ``silver`` are read (a filter on the partition columns alone, so
-    the other partitions' files are never opened); this gives the same delta
+    occur in ``silver`` are compared; this gives the same delta
     because the keys are among the compared columns.
     """
     target = read_or_empty(spark, target_path, GOLD_SALES_SCHEMA)
     if prune_partitions:
-        parts = partitions_of(shipment_tuples(silver))
-        if parts is not None:
-            target = target.where(partition_filter(parts)) if parts else target.limit(0)
+        target = in_partitions_of(target, shipment_tuples(silver))
     return target
 
 

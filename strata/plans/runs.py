@@ -25,13 +25,11 @@ class Run:
     landed_until: dt.datetime
 
 
-def load_schedule(runs: DataFrame, limit: int = 10_000) -> list[Run]:
-    """The runs of a schedule table, in run_id order. A schedule is a short
-    list of planned runs; it is read on the driver and capped at ``limit``."""
-    rows = runs.orderBy("run_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"schedule has more than {limit} runs")
-    return [Run(int(r["run_id"]), r["run_ts"], r["as_of"], r["landed_until"]) for r in rows]
+def load_schedule(runs: DataFrame) -> list[Run]:
+    """The runs of a schedule table, in run_id order, read on the driver: each
+    of them is a step that the driver starts."""
+    return [Run(int(r["run_id"]), r["run_ts"], r["as_of"], r["landed_until"])
+            for r in runs.orderBy("run_id").collect()]
 
 
 def _run_index(landed_at: Column, schedule: Sequence[Run]) -> Column:

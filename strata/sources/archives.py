@@ -78,6 +78,11 @@ def _member_ok(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
         return False
 
 
+# An unclosed quote makes one field of the rest of a member; it must not end
+# the load of every other archive.
+csv.field_size_limit(2**31 - 1)
+
+
 def _archive_records(path: str, length: int, content: bytes,
                      standard: Sequence[str]) -> Iterator[dict]:
     try:
@@ -166,7 +171,7 @@ def header_drift(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -
     standard = list(standard)
     std = F.array(*[F.lit(n) for n in standard])
     heads = archive_records(archives, standard).where(F.col("kind") == KIND_HEADER)
-    header = F.col("fields")
+    header = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
     present_std = F.filter(header, lambda x: F.array_contains(std, x))
     std_present = F.filter(std, lambda x: F.array_contains(header, x))
     return (

@@ -28,7 +28,7 @@ def _check_mode(mode: str) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (),
                 on_missing: str = "flat", max_records_per_file: int | None = None,
-                replace_partitions: bool = False) -> None:
+                replace_partitions: bool = False, counted: Observation | None = None) -> None:
     """Writes ``df`` as Parquet under ``path``.
 
     ``mode`` is one of append, overwrite, ignore, errorifexists; anything else
@@ -46,6 +46,9 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
     With ``replace_partitions`` an overwrite replaces only the partitions the
     rows fall in (dynamic partition overwrite) and leaves all others as they
     are; new files are staged in a hidden folder until the job commits.
+
+    ``counted`` receives the number of rows as ``n``, taken after the shuffle, where
+    a task that runs again does not count twice.
     """
     if not isinstance(df, DataFrame):
         raise TypeError("df must be a DataFrame")
@@ -65,6 +68,8 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
                       UserWarning, stacklevel=2)
         keys = []
     writer_df = df.hint("rebalance", *keys) if keys else df
+    if counted:
+        writer_df = writer_df.observe(counted, F.count(F.lit(1)).alias("n"))
     overwrite_mode = "dynamic" if replace_partitions and keys else "static"
     writer = writer_df.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
     if max_records_per_file:
@@ -85,8 +90,7 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by: Sequence[st
     if _check_mode(mode) == "ignore":
         raise ValueError("a counted write cannot use mode 'ignore'")
     obs = Observation("rows_written")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), path, mode,
-                partition_by, **kwargs)
+    write_table(df, path, mode, partition_by, counted=obs, **kwargs)
     return int(obs.get["n"])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import new_rows, with_run_timestamp
-from strata.plans.gold_sales import partition_filter, partitions_of, shipment_tuples
+from strata.plans.gold_sales import in_partitions_of, shipment_tuples
 from strata.plans.runs import counts_by_date, summary_from_counts
 from strata.plans.silver import silver_frame
 from strata.plans.bronze import bronze_frame
@@ -46,13 +46,6 @@ def _first_copies(batch: DataFrame, batch_ts: dt.datetime) -> DataFrame:
     return silver_frame(bronze_frame(first, batch_ts), batch_ts)
 
 
-def _pruned(table: DataFrame, batch: DataFrame) -> DataFrame:
-    parts = partitions_of(batch)
-    if parts is None:
-        return table
-    return table.where(partition_filter(parts)) if parts else table.limit(0)
-
-
 class SilverDedupeWriter:
     """Appends to silver the rows of each batch whose data silver does not
     hold yet (all export columns compared, nulls matching).
@@ -68,7 +61,7 @@ class SilverDedupeWriter:
         self.staging_root = staging_root
 
     def _silver(self, spark, rows: DataFrame) -> DataFrame:
-        return _pruned(read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False), rows)
+        return in_partitions_of(read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False), rows)
 
     def new_silver_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's rows that were new to silver when the batch first ran."""
@@ -127,7 +120,7 @@ class SalesAppendWriter:
         staged = f"{self.staging_root}/sales_batch_{batch_id}"
         write_table(tuples, staged, "overwrite")
         tuples = spark.read.parquet(staged)
-        target = _pruned(read_or_empty(spark, self.sales_path, GOLD_SALES_SCHEMA, verify=False),
+        target = in_partitions_of(read_or_empty(spark, self.sales_path, GOLD_SALES_SCHEMA, verify=False),
                          tuples)
         delta = new_rows(tuples, target.select(*SHIPMENT_KEY), SHIPMENT_KEY)
         delta = with_run_timestamp(delta.withColumn("file_path", F.lit(self.dataset_root)), now)
@@ -157,8 +150,10 @@ class CustomerSummaryWriter:
     def _previous_counts(self, spark, batch_id: int) -> DataFrame | None:
         try:
             versions = spark.read.parquet(self.counts_path)
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if (e.getCondition() or "").startswith(("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
+                return None
+            raise
         earlier = versions.where(F.col("batch_id") < batch_id)
         latest = earlier.agg(F.max("batch_id")).collect()[0][0]
         if latest is None:

@@ -86,3 +86,14 @@ def test_rows_round_trip_against_plain_csv(spark, tmp_root):
     got = zip_csv_rows(arch).drop("file_path", "line_no").withColumn(
         "row_id", F.col("row_id").cast("string"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_open_quote_and_unnamed_column_harm_no_other_archive(spark):
+    # Made-up archives: one member leaves a quote open before a long rest, one has a column without a name.
+    rows = "\n".join(line(i, "01/02/2023", "03/02/2023", "1") for i in range(3000))
+    given = [make_zip({"a.csv": f'{STD}\n7,"open\n{rows}'}), make_zip({"b.csv": f"{STD},\n{rows}"})]
+    df = spark.createDataFrame([(f"{i}.zip", len(z), bytearray(z)) for i, z in enumerate(given)],
+                               "path string, length bigint, content binary")
+    assert zip_csv_rows(df).where("file_path = '1.zip/b.csv'").count() == 3000
+    assert unreadable_archives(df).count() == 0
+    assert [r.extra for r in header_drift(df).collect()] == [[""]]
