@@ -24,15 +24,15 @@ from tokenizers import Tokenizer
 from strata.llm.staging import utf8
 
 CLASSES = 64
-BLOCK_TOKENS = 8_000_000
-REMEMBERED = 1_000_000
+BLOCK_TOKENS = 4_000_000
+REMEMBERED = 600_000
 
 
 class WordTokenizer:
     """Token ids of texts whose tokenizer never joins words across white space.
 
-    Words recur, so the ids of those met last are remembered, up to a fixed
-    number of words; new ones are encoded many at a time.
+    Words recur, so the ids of those met first are remembered, up to a fixed
+    number of words; others are encoded many at a time.
     """
 
     def __init__(self, path: str):
@@ -55,10 +55,12 @@ class WordTokenizer:
         for i in range(0, len(texts), 1000):
             words = [text.split() for text in texts[i:i + 1000]]
             new = set().union(*words)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-            self._learn([w for w in new if w not in self.known])
+            new = [w for w in new if w not in self.known]
+            self._learn(new)
             found += [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
+            if len(self.known) > REMEMBERED:  # common words come early, so those known longest stay
+                for word in new:
+                    del self.known[word]
         return found
 
 
