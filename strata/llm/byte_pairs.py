@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 #: Splits a text into contractions, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -91,10 +91,12 @@ class BytePairs:
         for i in range(0, len(texts), 500):
             pieces = [self.split(t) for t in texts[i:i + 500]]
             new = set().union(*pieces)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-            self._learn([p for p in new if p not in self.known])
+            new = [p for p in new if p not in self.known]
+            self._learn(new)
             found += [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
+            if len(self.known) > REMEMBERED:  # common pieces come early, so those known longest stay
+                for piece in new:
+                    del self.known[piece]
         return found
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
