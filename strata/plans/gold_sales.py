@@ -81,7 +81,7 @@ def in_partitions_of(table: DataFrame, rows: DataFrame,
     """The rows of ``table`` in partitions that ``rows`` has keys of.
 
     A semi-join on the partition columns alone: the keys stay in Spark whatever
-    their number, and Spark prunes the table's partitions with them at run time.
+    their number, and Spark can prune the table's partitions with them at run time.
     """
     touched = rows.select(partition_key(keys).alias("_touched")).distinct()
     return table.join(touched, partition_key(keys) == F.col("_touched"), "left_semi")
