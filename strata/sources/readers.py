@@ -148,6 +148,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
 
 def _is_partition_inferred(have: T.DataType, want: T.DataType) -> bool:
     """Text keys may be inferred as numbers, dates or timestamps from their
-    directory names; they are read back as text anyway."""
+    directory names, and long keys as shorter numbers; they are read back with
+    the declared type anyway."""
+    if isinstance(want, T.LongType):
+        return isinstance(have, T.IntegerType)
     return isinstance(want, T.StringType) and isinstance(
         have, (T.NumericType, T.StringType, T.NullType, T.DateType, T.TimestampType))

@@ -1,107 +1,119 @@
 """``foreachBatch`` writers that keep silver, sales and the customer summary
 current from the landing stream.
 
-Each writer compares a micro-batch with the table it maintains (restricted to
-the date partitions the batch touches), so replaying a batch after a restart
-writes nothing twice. The state kept between batches is stored in tables:
-silver itself holds the rows already seen, and line counts per (customer
-group, order date) hold what the summary is recomputed from.
+What a writer must remember between batches lies in tables, one folder per
+batch: the landed rows that were new (``SeenRows``) and the line counts the
+summary is made from. A batch's folder depends only on the batch and on the
+folders of earlier batches, so a batch that runs again after a stop replaces
+its own folder with the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.functions import date_pieces
 from strata.operators import new_rows, with_run_timestamp
+from strata.plans.bronze import bronze_frame
 from strata.plans.gold_sales import in_partitions_of, shipment_tuples
 from strata.plans.runs import counts_by_date, summary_from_counts
 from strata.plans.silver import silver_frame
-from strata.plans.bronze import bronze_frame
 from strata.schemas import (
+    CUSTOMER_GROUP,
     EXPORT_COLUMNS,
     GOLD_SALES_COLUMNS,
     GOLD_SALES_SCHEMA,
+    LANDING_SCHEMA,
     PARTITION_KEYS,
     SHIPMENT_KEY,
     SILVER_SCHEMA,
 )
 from strata.sources import read_or_empty, write_table
 
+BATCH = "batch_id"
+_MONTH_KEYS = ["year", "month"]
+
+_SEEN_SCHEMA = T.StructType(
+    LANDING_SCHEMA.fields + [T.StructField(BATCH, T.LongType())]
+    + [T.StructField(k, T.StringType()) for k in _MONTH_KEYS])
+
+_COUNTS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in CUSTOMER_GROUP]
+    + [T.StructField("order_date", T.DateType()), T.StructField("n", T.LongType()),
+       T.StructField(BATCH, T.LongType())])
+
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return dt.datetime.now(dt.timezone.utc)
 
 
-def _first_copies(batch: DataFrame, batch_ts: dt.datetime) -> DataFrame:
-    """Silver rows of one batch: copies within the batch are one, keeping the
-    copy with the earliest ``landed_at`` and then the smallest source file."""
-    first = (batch.groupBy(*EXPORT_COLUMNS)
-             .agg(F.min(F.struct("landed_at", "source_file")).alias("__first"))
-             .select(*EXPORT_COLUMNS, F.col("__first.source_file").alias("source_file"),
-                     F.col("__first.landed_at").alias("landed_at")))
-    return silver_frame(bronze_frame(first, batch_ts), batch_ts)
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """State that earlier batches left; only a missing path is an empty state."""
+    return read_or_empty(spark, path, schema, verify=False,
+                         partition_keys=(BATCH, *_MONTH_KEYS))
 
 
-class SilverDedupeWriter:
-    """Appends to silver the rows of each batch whose data silver does not
-    hold yet (all export columns compared, nulls matching).
+class SeenRows:
+    """The distinct landed rows of every batch so far, as landed.
 
-    A batch's new rows are staged at a path named by the batch id before
-    anything else is written. A replayed batch reuses its staged rows, and
-    the append adds only staged rows silver still lacks, so every write that
-    follows is a repeatable function of the staged set.
+    Rows are compared on the text of all export columns, nulls matching, so two
+    rows whose amounts both fail to parse stay two rows. Copies share their date
+    text: a batch is compared only with the order months it has rows of.
     """
 
-    def __init__(self, silver_path: str, staging_root: str):
-        self.silver_path = silver_path
-        self.staging_root = staging_root
+    def __init__(self, path: str):
+        self.path = path
 
-    def _silver(self, spark, rows: DataFrame) -> DataFrame:
-        return in_partitions_of(read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False), rows)
-
-    def new_silver_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows that were new to silver when the batch first ran."""
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Stores and returns the rows of ``batch`` that no earlier batch held.
+        Of several copies the first landed stays, then the smallest source file."""
         spark = batch.sparkSession
-        staged = f"{self.staging_root}/new_rows_batch_{batch_id}"
-        if _committed(spark, staged):
-            return spark.read.schema(SILVER_SCHEMA).parquet(staged)
-        return self._stage(batch, staged)
+        pieces = date_pieces("order_date")
+        rows = batch.select(*LANDING_SCHEMA.names, *[pieces[k].alias(k) for k in _MONTH_KEYS])
+        earlier = _stored(spark, self.path, _SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
+        earlier = in_partitions_of(earlier, rows, _MONTH_KEYS).drop(BATCH)
+        fresh = (
+            rows.withColumn("seen", F.lit(False))
+            .unionByName(earlier.withColumn("seen", F.lit(True)))
+            .groupBy(*EXPORT_COLUMNS, *_MONTH_KEYS)
+            .agg(F.bool_or("seen").alias("seen"),
+                 F.min(F.struct("landed_at", "source_file")).alias("first"))
+            .where(~F.col("seen"))
+            .select(*EXPORT_COLUMNS, "first.source_file", "first.landed_at", *_MONTH_KEYS)
+        )
+        folder = f"{self.path}/{BATCH}={batch_id}"
+        write_table(fresh, folder, "overwrite", _MONTH_KEYS)
+        stored = T.StructType([f for f in _SEEN_SCHEMA.fields if f.name != BATCH])
+        return spark.read.schema(stored).parquet(folder).select(*LANDING_SCHEMA.names)
 
-    def _stage(self, batch: DataFrame, staged: str) -> DataFrame:
-        spark = batch.sparkSession
-        rows_path = f"{staged}_rows"
-        write_table(_first_copies(batch, _now()), rows_path, "overwrite")
-        rows = spark.read.schema(SILVER_SCHEMA).parquet(rows_path)
-        fresh_keys = new_rows(rows, self._silver(spark, rows), EXPORT_COLUMNS)
-        fresh = rows.join(fresh_keys, [rows[c].eqNullSafe(fresh_keys[c]) for c in EXPORT_COLUMNS],
-                          "left_semi")
-        write_table(fresh, staged, "overwrite")
-        return spark.read.schema(SILVER_SCHEMA).parquet(staged)
+
+class SilverDedupeWriter:
+    """Appends to silver the rows of each batch that no earlier batch held."""
+
+    def __init__(self, silver_path: str, state_root: str):
+        self.silver_path = silver_path
+        self.seen = SeenRows(f"{state_root}/seen_rows")
 
     def append(self, fresh: DataFrame) -> None:
-        """Appends the staged rows silver does not hold yet."""
+        """Appends new landed rows as silver rows, without those that a stopped
+        try of the same batch has appended already."""
         spark = fresh.sparkSession
-        missing = new_rows(fresh, self._silver(spark, fresh), EXPORT_COLUMNS)
-        rows = fresh.join(missing, [fresh[c].eqNullSafe(missing[c]) for c in EXPORT_COLUMNS],
-                          "left_semi")
-        write_table(rows, self.silver_path, "append", PARTITION_KEYS)
+        now = _now()
+        rows = silver_frame(bronze_frame(fresh, now), now).drop("execution_datetime")
+        silver = read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False)
+        # Only a file of this batch can have left such rows.
+        files = fresh.select(F.col("source_file").alias("file_path")).distinct()
+        left = in_partitions_of(silver, rows).join(files, "file_path", "left_semi")
+        missing = with_run_timestamp(rows.exceptAll(left.select(*rows.columns)), now)
+        write_table(missing.select(*SILVER_SCHEMA.names), self.silver_path, "append",
+                    PARTITION_KEYS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.append(self.new_silver_rows(batch, batch_id))
-
-
-def _committed(spark, path: str) -> bool:
-    """Whether a staged write at ``path`` finished: its job commit leaves the
-    ``_SUCCESS`` marker (the Hadoop committers' default)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+        self.append(self.seen.add(batch, batch_id))
 
 
 class SalesAppendWriter:
@@ -116,66 +128,43 @@ class SalesAppendWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = _now()
-        tuples = shipment_tuples(_first_copies(batch, now))
+        tuples = shipment_tuples(silver_frame(bronze_frame(batch, now), now)).distinct()
         staged = f"{self.staging_root}/sales_batch_{batch_id}"
         write_table(tuples, staged, "overwrite")
         tuples = spark.read.parquet(staged)
         target = in_partitions_of(read_or_empty(spark, self.sales_path, GOLD_SALES_SCHEMA, verify=False),
-                         tuples)
+                                  tuples)
         delta = new_rows(tuples, target.select(*SHIPMENT_KEY), SHIPMENT_KEY)
         delta = with_run_timestamp(delta.withColumn("file_path", F.lit(self.dataset_root)), now)
         write_table(delta.select(*GOLD_SALES_COLUMNS), self.sales_path, "append", PARTITION_KEYS)
 
 
 class CustomerSummaryWriter:
-    """Keeps silver, per-date line counts per customer group, and the
-    published customer summary current after every batch.
+    """Keeps the published customer summary, and silver if a path is given for
+    it, current after every batch.
 
-    The counts are stored per batch (``<state_root>/counts/batch_id=N``); a
-    batch reads the newest version written by an earlier batch, so a restart
-    resumes from stored state, and a replayed batch replaces its own version.
+    ``<state_root>/counts/batch_id=N`` holds the new lines of batch N per customer
+    group and order date. The summary adds them up, so a batch writes only what
+    it brought.
     """
 
-    def __init__(self, silver_path: str, state_root: str, customer_path: str,
+    def __init__(self, silver_path: str | None, state_root: str, customer_path: str,
                  as_of: dt.date, run_ts: dt.datetime, dataset_root: str):
-        self.silver = SilverDedupeWriter(silver_path, f"{state_root}/staging")
-        self.silver_path = silver_path
-        self.state_root = state_root
+        self.silver = SilverDedupeWriter(silver_path, state_root) if silver_path else None
+        self.seen = SeenRows(f"{state_root}/seen_rows")
         self.counts_path = f"{state_root}/counts"
         self.customer_path = customer_path
         self.as_of = as_of
         self.run_ts = run_ts
         self.dataset_root = dataset_root
 
-    def _previous_counts(self, spark, batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(self.counts_path)
-        except AnalysisException as e:
-            if (e.getCondition() or "").startswith(("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
-                return None
-            raise
-        earlier = versions.where(F.col("batch_id") < batch_id)
-        latest = earlier.agg(F.max("batch_id")).collect()[0][0]
-        if latest is None:
-            return None
-        return earlier.where(F.col("batch_id") == latest).drop("batch_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = self.silver.new_silver_rows(batch, batch_id)
-        # Counts first, from the staged rows: a replay after any later step
-        # recomputes this version from the same rows and the previous one.
-        counts = counts_by_date(fresh)
-        previous = self._previous_counts(spark, batch_id)
-        if previous is not None:
-            counts = counts.unionByName(previous)
-        keys = [c for c in counts.columns if c != "n"]
-        counts = (counts.groupBy(*keys).agg(F.sum("n").alias("n"))
-                  .withColumn("batch_id", F.lit(batch_id)))
-        write_table(counts, self.counts_path, "overwrite", ["batch_id"],
-                    replace_partitions=True)
-        self.silver.append(fresh)
-        current = (spark.read.parquet(self.counts_path)
-                   .where(F.col("batch_id") == batch_id).drop("batch_id"))
-        summary = summary_from_counts(current, self.as_of, self.run_ts, self.dataset_root)
+        fresh = self.seen.add(batch, batch_id)
+        if self.silver:
+            self.silver.append(fresh)
+        lines = silver_frame(bronze_frame(fresh, self.run_ts), self.run_ts)
+        write_table(counts_by_date(lines), f"{self.counts_path}/{BATCH}={batch_id}", "overwrite")
+        counts = _stored(spark, self.counts_path, _COUNTS_SCHEMA).where(F.col(BATCH) <= batch_id)
+        summary = summary_from_counts(counts, self.as_of, self.run_ts, self.dataset_root)
         write_table(summary, self.customer_path, "overwrite")

@@ -4,13 +4,14 @@ tables, against the batch loads."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import reports
 from strata.jobs.common import AS_OF, RUN_TS, landing
 from strata.plans import customer_summary
-from strata.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from strata.sources import read_partitioned
+from strata.schemas import BRONZE_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA
+from strata.sources import TargetUnreadableError, read_partitioned
 from strata.streaming import (
     CustomerSummaryWriter,
     SilverDedupeWriter,
@@ -89,3 +90,33 @@ def test_summary_writer_replay_after_silver_append(spark, small_dir, tmp_root):
     assert spark_rows(spark.read.parquet(customer_path)) == first
     want = customer_summary(reports.silver_rows(spark, small_dir), AS_OF, RUN_TS, "root")
     assert first == spark_rows(want)
+
+
+def landed(spark, rows):
+    """Landed lines made up for a test: (order_id, sales, source_file)."""
+    cells = [tuple({"row_id": 1, "order_id": o, "order_date": "01/02/2024", "sales": s,
+                    "source_file": f, "landed_at": dt.datetime(2024, 2, 2)}.get(c)
+                   for c in LANDING_SCHEMA.names) for o, s, f in rows]
+    return spark.createDataFrame(cells, LANDING_SCHEMA)
+
+
+def test_lines_with_different_unreadable_amounts_stay_apart(spark, tmp_root):
+    path = os.path.join(tmp_root, "silver")
+    writer = SilverDedupeWriter(path, os.path.join(tmp_root, "state"))
+    batches = [landed(spark, [("A", "n/a", "f1"), ("A", "?", "f1")]),
+               landed(spark, [("A", "1,234.50", "f2"), ("A", "n/a", "f2")])]
+    for i, batch in enumerate(batches):
+        writer(batch, i)
+        writer(batch, i)
+    got = read_partitioned(spark, path, SILVER_SCHEMA)
+    assert sorted(r.file_path for r in got.collect()) == ["f1", "f1", "f2"]
+
+
+def test_unreadable_state_is_no_empty_state(spark, tmp_root):
+    folder = os.path.join(tmp_root, "state", "seen_rows", "batch_id=0")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "wb") as fh:
+        fh.write(b"made-up damage")
+    writer = SilverDedupeWriter(os.path.join(tmp_root, "silver"), os.path.join(tmp_root, "state"))
+    with pytest.raises(TargetUnreadableError):
+        writer(landed(spark, [("A", "1", "f1")]), 1)
