@@ -6,28 +6,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from strata.jobs.common import RUN_TS, fresh_layout, landing, table
-from strata.plans import bronze_frame, load_bronze
-from strata.schemas import AUDIT_COLUMNS, BRONZE_SCHEMA, EXPORT_COLUMNS, PARTITION_KEYS
+from strata.plans import load_bronze
+from strata.plans.archive_folder import ARCHIVE_BRONZE_SCHEMA, archive_bronze_rows
+from strata.schemas import BRONZE_SCHEMA, PARTITION_KEYS
 from strata.sources import archives as zipped
 from strata.sources import write_table
 from strata.sources.files import data_files
 from strata.sources.writers import write_counted
 
-ARCHIVE_BRONZE_SCHEMA = T.StructType(
-    [f for f in BRONZE_SCHEMA.fields if f.name not in ("source_file", "landed_at")])
-
-
-def archive_bronze_rows(archives: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Bronze rows of the archives' data lines: export columns, member-level
-    ``file_path``, the load time and text keys from the order date."""
-    rows = zipped.zip_csv_rows(archives).drop("line_no")
-    return bronze_frame(rows, run_ts, lineage_column=None).select(
-        *EXPORT_COLUMNS, *AUDIT_COLUMNS, *PARTITION_KEYS)
-
-
 def archive_bronze_load(spark: SparkSession, tables_dir: str,
                         run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Loads bronze from the landed lines, then appends the archives' rows

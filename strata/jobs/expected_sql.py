@@ -517,3 +517,50 @@ CUSTOMER_SUMMARY = customer_window_counts(dataset_root="lake/silver/sales_datase
 LANDED_ROWS = "SELECT * FROM order_lines_raw"
 
 LANDED_EXPORT_COLUMNS = f"SELECT {EXPORT_COLUMNS} FROM order_lines_raw"
+
+CURRENT_LINES = f"""
+SELECT row_id, order_id, {_date('order_date')} AS order_date,
+       {_date('ship_date')} AS ship_date, ship_mode, customer_id, customer_name, segment,
+       country, city, state, postal_code, region, product_id, category, sub_category,
+       product_name, {_amount('sales')} AS sales, source_file AS file_path, landed_at,
+       CASE WHEN landed_at < TIMESTAMP '2024-07-01' THEN TIMESTAMP '2024-07-01 06:00:00'
+            ELSE {RUN_TS} END AS execution_datetime,
+       {_piece('order_date', 3)} AS year, {_pad(_piece('order_date', 2))} AS month,
+       {_pad(_piece('order_date', 1))} AS day
+FROM order_lines_raw
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY landed_at DESC, source_file DESC) = 1
+"""
+
+MONTHLY_REVENUE = f"""
+WITH months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, region, category,
+         count(*) AS lines, count(DISTINCT order_id) AS orders,
+         coalesce(sum(sales), 0) AS revenue,
+         coalesce(sum(sales) FILTER (WHERE sales < 0), 0) AS returned,
+         count(*) FILTER (WHERE sales IS NULL) AS unpriced
+  FROM ({CURRENT_LINES}) GROUP BY ALL
+)
+SELECT m.*, b.revenue AS revenue_year_before
+FROM months m LEFT JOIN months b
+  ON b.month = m.month - INTERVAL 1 YEAR AND b.region IS NOT DISTINCT FROM m.region
+     AND b.category IS NOT DISTINCT FROM m.category
+"""
+
+SHIPMENT_LEAD_TIMES = f"""
+WITH timed AS (
+  SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+         ship_date - order_date AS days
+  FROM ({CURRENT_LINES})
+)
+SELECT order_month AS month, ship_mode, region, count(*) AS lines,
+       count(*) FILTER (WHERE days IS NULL) AS undated,
+       quantile_disc(days, 0.5) AS median_days, quantile_disc(days, 0.95) AS p95_days,
+       max(days) AS max_days
+FROM timed GROUP BY ALL
+"""
+
+# The customer table after the last scheduled run.
+CUSTOMER_AFTER_LAST_RUN = f"""
+SELECT * EXCLUDE (run_id) FROM ({CUSTOMER_SUMMARIES_PER_RUN})
+WHERE run_id = (SELECT max(run_id) FROM load_runs)
+"""

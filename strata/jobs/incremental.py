@@ -21,6 +21,7 @@ from strata.jobs.common import (
 from strata.jobs.reports import SILVER_ROOT
 from strata.operators import new_rows
 from strata.plans import bronze_frame, load_bronze, load_gold_sales, load_silver, silver_frame
+from strata.plans.current_lines import merge_current_lines, read_current_lines
 from strata.plans.gold_customer import customer_summary
 from strata.plans.gold_sales import in_partitions_of
 from strata.plans.incremental import (
@@ -29,7 +30,9 @@ from strata.plans.incremental import (
     rows_of_new_files,
     silver_keys,
 )
+from strata.plans.layout import Layout
 from strata.plans.runs import (
+    Run,
     counts_by_date,
     load_schedule,
     summaries_as_of_runs,
@@ -37,6 +40,7 @@ from strata.plans.runs import (
 )
 from strata.schemas import (
     BRONZE_SCHEMA,
+    CUSTOMER_SCHEMA,
     EXPORT_COLUMNS,
     GOLD_SALES_SCHEMA,
     PARTITION_KEYS,
@@ -45,6 +49,7 @@ from strata.schemas import (
 from strata.sources import read_or_empty, read_partitioned, write_table
 from strata.sources.files import data_files
 from strata.sources.writers import write_counted
+from strata.streaming import CustomerSummaryWriter
 
 # Clock of the earlier run that built the layers an incremental job starts from.
 EARLIER_RUN_TS = dt.datetime(2024, 7, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -245,3 +250,40 @@ def gold_sales_rerun_unchanged(spark: SparkSession, tables_dir: str,
     if again != 0 or data_files(spark, layout.sales) != before:
         raise RuntimeError("an unchanged rerun changed the sales table")
     return read_partitioned(spark, layout.sales, GOLD_SALES_SCHEMA)
+
+
+def update_customer_table(landed: DataFrame, schedule: list[Run], run_id: int,
+                          layout: Layout) -> None:
+    """One scheduled run of the customer table, from the rows landed since the run
+    before and the state that earlier runs left under the lake. A run made again
+    gives the same table and state."""
+    at = next(i for i, run in enumerate(schedule) if run.run_id == run_id)
+    run = schedule[at]
+    rows = landed.where(F.col("landed_at") < F.lit(run.landed_until))
+    if at:
+        rows = rows.where(F.col("landed_at") >= F.lit(schedule[at - 1].landed_until))
+    update = CustomerSummaryWriter(None, f"{layout.root}/state/customer", layout.customer,
+                                   run.as_of, run.run_ts, layout.silver_lineage)
+    update(rows, run_id)
+
+
+def customer_summary_stored_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table after every run of the schedule, one call each."""
+    layout = fresh_layout(spark, "customer_summary_stored_state")
+    schedule = load_schedule(table(spark, tables_dir, "load_runs"))
+    for run in schedule:
+        update_customer_table(landing(spark, tables_dir), schedule, run.run_id, layout)
+    return spark.read.schema(CUSTOMER_SCHEMA).parquet(layout.customer)
+
+
+def silver_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per order line: the lines landed up to the split point, then
+    the later ones merged in."""
+    layout = fresh_layout(spark, "silver_current_lines")
+    path = f"{layout.root}/silver/current_lines"
+    landed = landing(spark, tables_dir)
+    early = F.col("landed_at") < F.lit(SPLIT_LANDED_AT)
+    first_run = SPLIT_LANDED_AT + dt.timedelta(hours=6)
+    merge_current_lines(landed.where(early), path, first_run, layout.staging("first_lines"))
+    merge_current_lines(landed.where(~early), path, RUN_TS, layout.staging("later_lines"))
+    return read_current_lines(spark, path)

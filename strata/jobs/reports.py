@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from strata.functions import date_piece, pad_key, parse_strict_date
 from strata.jobs.common import AS_OF, RUN_TS, fresh_layout, landing, prior_sales
 from strata.operators import dedupe_rows, missing_rows, new_rows, trailing_counts
-from strata.operators import profiles
+from strata.operators import profiles, trends
 from strata.plans import bronze_frame, customer_summary, sales_delta, shipment_candidates
 from strata.plans import Layout, load_silver, silver_frame
+from strata.plans.current_lines import current_lines
 from strata.sources import write_table
 from strata.plans.gold_sales import shipment_tuples
 from strata.schemas import EXPORT_COLUMNS, GOLD_SALES_COLUMNS, PARTITION_KEYS, SHIPMENT_KEY
@@ -194,3 +195,13 @@ def shipment_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file",
     )
     return profiles.shipment_sources(tuples)
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, returns and orders per month, region and category, with the year before."""
+    return trends.monthly_revenue(current_lines(landing(spark, tables_dir), RUN_TS))
+
+
+def shipment_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders take to ship, per order month, ship mode and region."""
+    return trends.shipment_lead_times(current_lines(landing(spark, tables_dir), RUN_TS))

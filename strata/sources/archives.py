@@ -2,7 +2,7 @@
 
 Spark's CSV reader does not open zip files, so archives are read as binary
 files (one row per archive, as ``spark.read.format("binaryFile")`` lists
-them) and unpacked inside ``mapInPandas``: each task opens the archives of
+them) and unpacked inside ``mapInArrow``: each task opens the archives of
 its partition, streams their CSV members through Python's C-coded CSV parser
 and emits record batches. Nothing is extracted to disk and nothing passes
 through the driver. Spark bounds each Arrow batch handed to the reader by
@@ -23,9 +23,10 @@ import codecs
 import csv
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,10 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType()), True),
 ])
 
+_ARROW_SCHEMA = pa.schema([
+    ("path", pa.string()), ("length", pa.int64()), ("member", pa.string()), ("kind", pa.string()),
+    ("line_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+
 _BATCH_ROWS = 8192
 _CHUNK = 1 << 20
 
@@ -83,64 +88,71 @@ def _member_ok(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
 csv.field_size_limit(2**31 - 1)
 
 
-def _archive_records(path: str, length: int, content: bytes,
-                     standard: Sequence[str]) -> Iterator[dict]:
+def _readable_members(content: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]] | None:
+    """The archive and its CSV members, or None if one of them can't be read."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        members = [m for m in zf.infolist() if _is_csv(m)]
-        ok = all(_member_ok(zf, m) for m in members)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [m for m in archive.infolist() if _is_csv(m)]
     except Exception:
-        ok = False
-    if not ok:
-        yield {"path": path, "length": length, "member": None, "kind": KIND_BAD,
-               "line_no": None, "fields": None}
+        return None
+    return (archive, members) if all(_member_ok(archive, m) for m in members) else None
+
+
+def _member_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list]:
+    """The parsed lines of a member that hold anything, header first."""
+    with archive.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+        for cells in csv.reader(text, quoting=csv.QUOTE_NOTNULL):
+            if len(cells) > 1 or (cells and cells[0]):
+                yield cells
+
+
+def _archive_records(path: str, length: int, content: bytes, standard: Sequence[str],
+                     kinds: Collection[str]) -> Iterator[tuple]:
+    readable = _readable_members(content)
+    if readable is None:
+        if KIND_BAD in kinds:
+            yield path, length, None, KIND_BAD, None, None
+        return
+    if not {KIND_HEADER, KIND_ROW} & set(kinds):
         return
-    for m in members:
-        with zf.open(m) as raw:
-            text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-            reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-            header = None
-            index: list[int | None] = []
-            line_no = 0
-            for rec in reader:
-                if not rec or (len(rec) == 1 and not rec[0]):
-                    continue
-                if header is None:
-                    header = list(rec)
-                    pos = {name: i for i, name in reversed(list(enumerate(header)))}
-                    index = [pos.get(name) for name in standard]
-                    yield {"path": path, "length": length, "member": m.filename,
-                           "kind": KIND_HEADER, "line_no": 0, "fields": header}
-                    continue
-                line_no += 1
-                fields = [rec[i] if i is not None and i < len(rec) else None for i in index]
-                yield {"path": path, "length": length, "member": m.filename,
-                       "kind": KIND_ROW, "line_no": line_no, "fields": fields}
-
-
-def archive_records(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -> DataFrame:
+    archive, members = readable
+    for member in members:
+        lines = _member_lines(archive, member)
+        header = next(lines, None)
+        if header is None:
+            continue
+        if KIND_HEADER in kinds:
+            yield path, length, member.filename, KIND_HEADER, 0, header
+        if KIND_ROW not in kinds:
+            continue
+        places = [header.index(name) if name in header else len(header) for name in standard]
+        for line_no, cells in enumerate(lines, 1):
+            fields = [cells[i] if i < len(header) and i < len(cells) else None for i in places]
+            yield path, length, member.filename, KIND_ROW, line_no, fields
+
+
+def archive_records(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER,
+                    kinds: Collection[str] = (KIND_HEADER, KIND_ROW, KIND_BAD)) -> DataFrame:
     """One record per CSV line of every archive: its header (``kind='header'``,
     fields as written) and its data lines (``kind='row'``, fields in the order
     of ``standard``, matched by header name, so reordered or extra columns are
     handled and missing ones are null). Unreadable archives give one
     ``kind='bad_archive'`` record. A quoted empty field is an empty string,
-    an unquoted empty field is null."""
-    standard = list(standard)
-    columns = ["path", "length", "member", "kind", "line_no", "fields"]
+    an unquoted empty field is null. Only the asked ``kinds`` are parsed."""
+    standard, kinds = list(standard), list(kinds)
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[dict] = []
-            for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
-                for rec in _archive_records(path, int(length), bytes(content), standard):
-                    out.append(rec)
-                    if len(out) >= _BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=columns)
-                        out = []
-            if out:
-                yield pd.DataFrame(out, columns=columns)
+            for i in range(batch.num_rows):
+                path, length, content = (column[i].as_py() for column in batch.columns)
+                records = _archive_records(path, length, content, standard, kinds)
+                while part := list(islice(records, _BATCH_ROWS)):
+                    columns = [pa.array(values, field.type)
+                               for values, field in zip(zip(*part), _ARROW_SCHEMA)]
+                    yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
 
-    return archives.select("path", "length", "content").mapInPandas(unpack, RECORD_SCHEMA)
+    return archives.select("path", "length", "content").mapInArrow(unpack, RECORD_SCHEMA)
 
 
 def zip_csv_rows(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -> DataFrame:
@@ -148,7 +160,7 @@ def zip_csv_rows(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -
     export columns in snake_case (``row_id`` as bigint), with ``file_path`` =
     ``<archive path>/<member>`` and ``line_no``, the data line's number in
     its member."""
-    recs = archive_records(archives, standard).where(F.col("kind") == KIND_ROW)
+    recs = archive_records(archives, standard, [KIND_ROW])
     names = [snake_case_name(n) for n in standard]
     cols = [F.col("fields")[i].alias(n) for i, n in enumerate(names)]
     out = recs.select(*cols, F.concat_ws("/", "path", "member").alias("file_path"), "line_no")
@@ -160,8 +172,7 @@ def zip_csv_rows(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """Archives that are not readable zip files or hold a CSV member that does
     not decompress or decode: path and length."""
-    return (archive_records(archives).where(F.col("kind") == KIND_BAD)
-            .select("path", "length"))
+    return archive_records(archives, kinds=[KIND_BAD]).select("path", "length")
 
 
 def header_drift(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -> DataFrame:
@@ -170,7 +181,7 @@ def header_drift(archives: DataFrame, standard: Sequence[str] = EXPORT_HEADER) -
     has come in another order."""
     standard = list(standard)
     std = F.array(*[F.lit(n) for n in standard])
-    heads = archive_records(archives, standard).where(F.col("kind") == KIND_HEADER)
+    heads = archive_records(archives, standard, [KIND_HEADER])
     header = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
     present_std = F.filter(header, lambda x: F.array_contains(std, x))
     std_present = F.filter(std, lambda x: F.array_contains(header, x))

@@ -22,3 +22,15 @@ def data_files(spark: SparkSession, path: str) -> set[str]:
                 spark.read.schema(_LISTING_SCHEMA).parquet(path).inputFiles()}
     except AnalysisException:
         return set()
+
+
+def has_stream_log(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's file sink writes the table. Readers of such a table see
+    only the files in the sink's log."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_spark_metadata")
+    except AnalysisException as e:
+        if (e.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            return False
+        raise
+    return True

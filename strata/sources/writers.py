@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from strata.sources.files import has_stream_log
+
 log = logging.getLogger(__name__)
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
@@ -47,6 +49,9 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
     rows fall in (dynamic partition overwrite) and leaves all others as they
     are; new files are staged in a hidden folder until the job commits.
 
+    An append to a table that a stream's file sink writes raises ``ValueError``:
+    readers would not see the rows.
+
     ``counted`` receives the number of rows as ``n``, taken after the shuffle, where
     a task that runs again does not count twice.
     """
@@ -57,6 +62,8 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
     mode = _check_mode(mode)
     if on_missing not in MISSING_KEY_CHOICES:
         raise ValueError(f"on_missing must be one of {MISSING_KEY_CHOICES}")
+    if mode == "append" and has_stream_log(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream; rows appended here would stay unseen")
     keys = list(partition_by)
     missing = [k for k in keys if k not in df.columns]
     if missing:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import date_pieces
 from strata.schemas import EXECUTION_DATETIME, FILE_PATH, LANDING_SCHEMA, PARTITION_KEYS
+from strata.sources.files import data_files, has_stream_log
 
 
 def landing_stream(spark: SparkSession, path: str, schema: T.StructType = LANDING_SCHEMA,
@@ -44,8 +45,12 @@ def start_bronze_stream(landing: DataFrame, bronze_path: str, checkpoint: str,
     Spark's file sink records every committed batch in the table's
     ``_spark_metadata`` log and readers list files through it, so each
     landed file is loaded exactly once and a batch stopped mid-write never
-    becomes visible; the checkpoint records which files were taken.
+    becomes visible; the checkpoint records which files were taken. The log would
+    hide rows that other loads wrote, so a table that holds such rows is refused.
     """
+    spark = landing.sparkSession
+    if not has_stream_log(spark, bronze_path) and data_files(spark, bronze_path):
+        raise ValueError(f"{bronze_path} holds rows of other loads, which a stream would hide")
     writer = (bronze_stream(landing).writeStream.format("parquet")
               .partitionBy(*PARTITION_KEYS)
               .option("checkpointLocation", checkpoint)

@@ -2,10 +2,14 @@
 quarantine and header drift."""
 
 import io
+import os
 import zipfile
 
 from pyspark.sql import functions as F
 
+from strata.jobs.common import AS_OF, RUN_TS
+from strata.plans import Layout
+from strata.plans.archive_folder import run_archive_folder
 from strata.schemas import EXPORT_HEADER
 from strata.sources.archives import header_drift, unreadable_archives, zip_csv_rows
 
@@ -73,8 +77,6 @@ def test_header_drift(spark):
 
 
 def test_rows_round_trip_against_plain_csv(spark, tmp_root):
-    import os
-
     text = STD + "\n" + "\n".join(line(i, "01/02/2023", "03/02/2023", f"{i}.25")
                                   for i in range(1, 40)) + "\n"
     arch = spark.createDataFrame([("x.zip", 1, bytearray(make_zip({"m.csv": text.encode()})))],
@@ -97,3 +99,30 @@ def test_open_quote_and_unnamed_column_harm_no_other_archive(spark):
     assert zip_csv_rows(df).where("file_path = '1.zip/b.csv'").count() == 3000
     assert unreadable_archives(df).count() == 0
     assert [r.extra for r in header_drift(df).collect()] == [[""]]
+
+
+def test_folder_of_archives_is_loaded_once(spark, tmp_root):
+    folder, layout = os.path.join(tmp_root, "in"), Layout(os.path.join(tmp_root, "lake"))
+
+    def land(name, content):
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+
+    def load():
+        run_archive_folder(spark, folder, layout, RUN_TS, AS_OF)
+        tables = (layout.bronze, layout.silver, layout.sales, layout.customer,
+                  f"{layout.root}/bronze/quarantine_archives")
+        return [spark.read.parquet(t).count() for t in tables]
+
+    for row in archives(spark).collect():
+        land(row.path, row.content)
+    assert load() == [3, 3, 3, 1, 2]
+    assert load() == [3, 3, 3, 1, 2]
+    # A later archive repeats one line and brings one new order.
+    new = [line(1, "01/02/2023", "03/02/2023", "10.5"), line(9, "05/02/2023", "", "1")]
+    land("b/late.zip", make_zip({"m.csv": "\n".join([STD, *new])}))
+    assert load() == [5, 4, 4, 1, 2]
+    # As after a stop before the loaded archives were noted.
+    os.rename(f"{layout.root}/bronze/loaded_archives", f"{layout.root}/bronze/_set_aside")
+    assert load() == [5, 4, 4, 1, 2]

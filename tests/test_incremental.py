@@ -1,6 +1,7 @@
 """Incremental jobs against brute-force full rebuilds on the small tables."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,10 +9,11 @@ from strata.jobs import incremental, reports
 from strata.jobs.common import RUN_TS, SPLIT_LANDED_AT, landing, prior_sales
 from strata.operators import new_rows
 from strata.plans import bronze_frame, customer_summary, shipment_tuples, silver_frame
-from strata.plans.incremental import compact_partitions
+from strata.plans.compaction import compact_table, current_folder
 from strata.plans.runs import load_schedule
 from strata.schemas import GOLD_SALES_SCHEMA, PARTITION_KEYS, SHIPMENT_KEY
 from strata.sources import read_partitioned
+from strata.sources.files import data_files
 from tests.helpers import spark_rows
 
 NO_LINEAGE = ["file_path", "execution_datetime"]
@@ -94,22 +96,22 @@ def test_rerun_unchanged(spark, small_dir):
 
 def test_compaction_keeps_rows_and_reduces_files(spark, small_dir, tmp_root):
     path = os.path.join(tmp_root, "sales")
-    prior = prior_sales(spark, small_dir)
-    (prior.repartition(16, *PARTITION_KEYS, "execution_datetime")
+    prior = prior_sales(spark, small_dir).where("year = '2023' AND month < '04'")
+    (prior.repartition(4)
      .write.partitionBy(*PARTITION_KEYS).parquet(path))
 
-    def files_per_partition():
-        out = {}
-        for root, _, files in os.walk(path):
-            n = sum(f.endswith(".parquet") for f in files)
-            if n:
-                out[os.path.relpath(root, path)] = n
-        return out
-
-    before = files_per_partition()
-    assert max(before.values()) > 1
-    compact_partitions(spark, path, GOLD_SALES_SCHEMA, os.path.join(tmp_root, "staging"))
-    after = files_per_partition()
-    assert set(after) == set(before)
-    assert all(after[p] == 1 for p in after)
-    assert spark_rows(read_partitioned(spark, path, GOLD_SALES_SCHEMA)) == spark_rows(prior)
+    def files_per_partition(folder):
+        return Counter(os.path.relpath(os.path.dirname(f), f"file://{folder}")
+                       for f in data_files(spark, folder))
+
+    before = files_per_partition(path)
+    reader = read_partitioned(spark, current_folder(spark, path), GOLD_SALES_SCHEMA)
+    assert max(before.values()) > 2
+    # With a target of one byte, only the rule "fewer than before" sets the number.
+    for size in (1, 10**9):
+        compact_table(spark, path, GOLD_SALES_SCHEMA, file_bytes=size)
+        now = files_per_partition(current_folder(spark, path))
+        assert set(now) == set(before)
+        assert all(n < before[p] or n == 1 for p, n in now.items())
+        rows = read_partitioned(spark, current_folder(spark, path), GOLD_SALES_SCHEMA)
+        assert spark_rows(rows) == spark_rows(prior) == spark_rows(reader)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from strata.jobs import expected_sql as sql
-from strata.jobs import reports
+from strata.jobs import incremental, reports
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -25,6 +25,10 @@ CASES = [
     (reports.shipment_source_files, sql.SHIPMENT_SOURCE_FILES),
     (reports.bronze_rows, sql.BRONZE_ROWS),
     (reports.silver_rows, sql.SILVER_ROWS),
+    (reports.monthly_revenue, sql.MONTHLY_REVENUE),
+    (reports.shipment_lead_times, sql.SHIPMENT_LEAD_TIMES),
+    (incremental.silver_current_lines, sql.CURRENT_LINES),
+    (incremental.customer_summary_stored_state, sql.CUSTOMER_AFTER_LAST_RUN),
 ]
 
 

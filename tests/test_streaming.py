@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import reports
 from strata.jobs.common import AS_OF, RUN_TS, landing
-from strata.plans import customer_summary
+from strata.plans import customer_summary, load_bronze
 from strata.schemas import BRONZE_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA
 from strata.sources import TargetUnreadableError, read_partitioned
 from strata.streaming import (
@@ -120,3 +120,16 @@ def test_unreadable_state_is_no_empty_state(spark, tmp_root):
     writer = SilverDedupeWriter(os.path.join(tmp_root, "silver"), os.path.join(tmp_root, "state"))
     with pytest.raises(TargetUnreadableError):
         writer(landed(spark, [("A", "1", "f1")]), 1)
+
+
+def test_streamed_and_other_rows_never_hide_each_other(spark, tmp_root):
+    rows = landed(spark, [("A", "1", "f1")])
+    src, streamed, loaded = (os.path.join(tmp_root, n) for n in ("in", "streamed", "loaded"))
+    rows.write.parquet(src)
+    start_bronze_stream(landing_stream(spark, src), streamed,
+                        os.path.join(tmp_root, "ck1")).awaitTermination()
+    with pytest.raises(ValueError, match="written by a stream"):
+        load_bronze(rows, streamed, RUN_TS, "append")
+    load_bronze(rows, loaded, RUN_TS)
+    with pytest.raises(ValueError, match="rows of other loads"):
+        start_bronze_stream(landing_stream(spark, src), loaded, os.path.join(tmp_root, "ck2"))
