@@ -209,9 +209,11 @@ def without_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
             "inside boolean"), "stretches")
     again = stretches.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.max("inside").alias("inside")).where("n > 1 or inside")
-    members = staged(stretches.drop("inside").join(again, "key", "left_semi"), "repeated-stretches")
+    members = staged(
+        stretches.join(again, "key", "left_semi").groupBy("key", "content", "digest", "start", "starts")
+        .agg(F.count(F.lit(1)).alias("copies")), "repeated-stretches")
     one_each = members.groupBy("key", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("digest", "start", "starts")).alias("at"))
+        F.sum("copies").alias("copies"), F.min(F.struct("digest", "start", "starts")).alias("at"))
     asked = one_each.groupBy("at.digest").agg(F.collect_list(
         F.struct("at.start", "at.starts", "key", "content", "copies")).alias("asked"))
     distinct = texts.groupBy("digest").agg(F.first("text").alias("text"))

@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from strata.llm import repeats
 from strata.llm.repeats import drop_repeats, text_digest, without_repeats
+from strata.llm.staging import staged
 from strata.llm.suffix_array import common_prefixes, suffix_array
 
 
@@ -70,6 +72,17 @@ def test_cuts_match_brute_force(spark, rows):
     assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, want))
 
 
+def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(repeats, "staged", lambda df, name: tables.setdefault(name, staged(df, name)))
+    rng = random.Random(3)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(1500))
+    docs = spark.createDataFrame([(i, text) for i in range(300)], "doc_id bigint, text string")
+    assert [r.n_removed for r in without_repeats(docs, 100).collect()] == [1500]
+    members = tables["repeated-stretches"]
+    assert members.count() == members.select("digest", "start").distinct().count() < 300
+
+
 def test_no_documents_and_narrow_widths(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert without_repeats(docs).collect() == [] and drop_repeats(docs).collect() == []
