@@ -6,6 +6,8 @@ the starts out: all starts of one string meet in one task, and neighbouring
 starts mostly travel together as one stretch of text. Stretches whose hash
 occurs once, in one place, are dropped by a count, equal stretches are merged into one with a
 number of copies, and suffix arrays over the rest find every repeated string.
+Where too many different stretches share a hash for one task, as around a passage
+that very many texts quote, their strings are dealt out one by one and counted.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import staged, utf8, whole_groups
@@ -25,6 +27,8 @@ from strata.llm.suffix_array import common_prefixes, suffix_array
 GRAM = 32
 BLOCK = 1 << 20
 MOST_STARTS = 512
+#: The most bytes of different stretches that one suffix array covers.
+MOST_SORTED = 4 << 20
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -154,6 +158,38 @@ def _search(width: int):
     return run
 
 
+def _strings(width: int):
+    """A hash of the ``width`` bytes at each start of every stretch."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, len(whole), MOST_STARTS):
+                batch = whole.slice(low, MOST_STARTS)
+                data, begin = _bytes(batch.column("stretch"))
+                view, starts = memoryview(data), np.diff(begin) - width + 1
+                stretch = np.repeat(np.arange(len(batch)), starts)
+                first = np.arange(len(stretch)) - np.repeat(np.cumsum(starts) - starts, starts)
+                string = [xxhash.xxh3_64_intdigest(view[a:a + width]) for a in (begin[stretch] + first).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(c).take(pa.array(stretch)) for c in ("key", "content", "copies")],
+                     pa.array(first), pa.array(np.array(string, np.uint64).view(np.int64))],
+                    ["key", "content", "copies", "first", "string"])
+
+    return run
+
+
+def _counted_runs(stretches: DataFrame, width: int) -> DataFrame:
+    """What ``_search`` finds, by counting each string in a group of its own."""
+    strings = staged(stretches.mapInArrow(
+        _strings(width), "key bigint, content bigint, copies bigint, first bigint, string bigint"), "single-strings")
+    again = strings.groupBy("key", "string").agg(F.sum("copies").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("key", "content").orderBy("first"))
+    return (strings.join(again, ["key", "string"], "left_semi")
+            .select("key", "content", "first", (F.col("first") - place).alias("run"))
+            .groupBy("key", "content", "run")
+            .agg(F.min("first").alias("first"), (F.count(F.lit(1)) + width - 1).alias("length")).drop("run"))
+
+
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its runs."""
     for batch in batches:
@@ -214,15 +250,22 @@ def without_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies")), "repeated-stretches")
     one_each = members.groupBy("key", "content").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("digest", "start", "starts")).alias("at"))
-    asked = one_each.groupBy("at.digest").agg(F.collect_list(
-        F.struct("at.start", "at.starts", "key", "content", "copies")).alias("asked"))
+    large = staged(one_each.groupBy("key").agg(F.sum(F.col("at.starts") + width - 1).alias("size")).where(
+        F.col("size") > MOST_SORTED).select("key"), "large-groups")
     distinct = texts.groupBy("digest").agg(F.first("text").alias("text"))
+
+    def cut_out(kind: str) -> DataFrame:
+        asked = one_each.join(F.broadcast(large), "key", kind).groupBy("at.digest").agg(F.collect_list(
+            F.struct("at.start", "at.starts", "key", "content", "copies")).alias("asked"))
+        return distinct.join(asked, "digest").select("text", "asked").mapInArrow(
+            _cut_out(width), "key bigint, content bigint, copies bigint, stretch binary")
+
     found = staged(
-        distinct.join(asked, "digest").select("text", "asked")
-        .mapInArrow(_cut_out(width), "key bigint, content bigint, copies bigint, stretch binary")
-        .repartition("key").sortWithinPartitions("key")
+        cut_out("left_anti").repartition("key").sortWithinPartitions("key")
         .mapInArrow(_search(width), "key bigint, content bigint, first bigint, length bigint"),
         "repeated-strings")
+    if not large.isEmpty():
+        found = found.unionByName(staged(_counted_runs(cut_out("left_semi"), width), "counted-strings"))
     runs = members.join(found, ["key", "content"]).groupBy("digest").agg(F.collect_list(
         F.struct((F.col("start") + F.col("first")).alias("first"), "length")).alias("runs"))
     return distinct.join(runs, "digest", "left").select("digest", "text", "runs").mapInArrow(

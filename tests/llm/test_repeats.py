@@ -56,7 +56,9 @@ def rows():
     return [(i, t, f"digest{i}", None) for i, t in enumerate(texts)] + [(None, None, None, 1)] * 2
 
 
-def test_cuts_match_brute_force(spark, rows):
+@pytest.mark.parametrize("most", [repeats.MOST_SORTED, 1000, 0])
+def test_cuts_match_brute_force(spark, rows, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_SORTED", most)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest string, kept int")
     found = {bytes(r.digest): r for r in without_repeats(docs, 100).collect()}
     ids = {r[0]: bytes(r[1]) for r in docs.select("doc_id", text_digest()).collect()}
@@ -83,6 +85,19 @@ def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
     assert members.count() == members.select("digest", "start").distinct().count() < 300
 
 
+def test_passage_quoted_amid_different_text(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(repeats, "staged", lambda df, name: tables.setdefault(name, staged(df, name)))
+    monkeypatch.setattr(repeats, "MOST_SORTED", 20_000)
+    rng = random.Random(4)
+    passage, *edges = ["".join(rng.choice("abcdefgh ") for _ in range(150)) for _ in range(801)]
+    texts = [a + passage + b for a, b in zip(edges[::2], edges[1::2])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, 100).collect())
+    assert got == sorted(plain_cut([t.encode() for t in texts], 100))
+    assert tables["large-groups"].count() and tables["single-strings"].count()
+
+
 def test_no_documents_and_narrow_widths(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert without_repeats(docs).collect() == [] and drop_repeats(docs).collect() == []
