@@ -31,7 +31,10 @@ TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}")
 #: Alphabets by encoding, narrowest first.
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper-case hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower-case alphanumeric": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper-case alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
 }

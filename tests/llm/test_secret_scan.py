@@ -5,8 +5,9 @@ All keys and passwords here are made up for the tests.
 
 import random
 import re
+import string
 
-from strata.llm.secret_scan import KINDS, evidence_limit, fixed_spans, with_secrets
+from strata.llm.secret_scan import KINDS, evidence_limit, fixed_spans, looks_random, with_secrets
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -27,6 +28,23 @@ def test_fixed_patterns():
         assert fixed_spans(text) == plain_spans(text), text
 
 
+def test_random_keys_of_every_encoding(spark):
+    rng = random.Random(10)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    encodings = [digits + "abcdef", digits + "ABCDEF", upper + "234567", lower + digits, upper + digits,
+                 lower + upper + digits, lower + upper + digits + "+/"]
+    for letters in encodings:
+        for size in (20, 24, 32, 40, 64):
+            keys = ["".join(rng.choices(letters, k=size)) for _ in range(200)]
+            assert sum(map(looks_random, keys)) >= 190, (letters, size)
+    keys = ["".join(rng.choices(letters, k=40))
+            for letters in (digits + "ABCDEF", lower + digits, upper + digits) for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"it was {k} then") for i, k in enumerate(keys)], "doc_id int, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in with_secrets(docs, evidence_limit(docs)).collect()}
+    for i in range(0, len(keys), 30):
+        assert sum(got[j] == [(7, 47)] for j in range(i, i + 30)) >= 24, keys[i]
+
+
 def test_random_tokens(spark):
     rng = random.Random(9)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
