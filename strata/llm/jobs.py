@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (byte_pairs, nearest, packing, personal_data, quality_model, quality_rules, repeats,
-                        secret_scan, simhash)
+                        secret_scan, simhash, token_alignment)
+from strata.llm import hard_negatives as contrast
+from strata.llm.bit_slices import top_inner_products
 from strata.llm.chat_perspectives import perspectives
 from strata.llm.spans import base_only, number_of, written
-from strata.llm.staging import corpus_table
+from strata.llm.staging import corpus_table, staged
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +108,31 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as chat training turns, once for each participant."""
     return perspectives(corpus_table(spark, tables_dir, "conversations"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors of highest integer inner product with every fiftieth one, exactly."""
+    vectors = corpus_table(spark, tables_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how usual its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.aligned(
+        corpus_table(spark, tables_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = staged(found.withColumn("groups_sha256", digest).drop("groups")
+                   .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    return found.join(token_alignment.link_counts(found), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. A seventh of all rows counts under the next
+    of the ten labels, as mislabelled rows do that make negatives hard."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = corpus_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return contrast.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
