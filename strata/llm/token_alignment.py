@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import functools
 import json
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,8 @@ from strata.llm.byte_pairs import PATTERN
 
 #: Bytes whose ends are held in dictionaries at once; more only while no end is common.
 SPAN = 1 << 18
-#: Groups recur; a worker remembers so many, those of up to ``SHORT`` tokens.
-REMEMBERED, SHORT = 1 << 18, 8
+#: A worker remembers so many words of up to ``SHORT`` characters.
+REMEMBERED, SHORT = 1 << 18, 40
 #: Pairs linked most often are sent to every task; all others are joined by shuffle.
 FREQUENT_PAIRS = 100_000
 
@@ -72,10 +75,9 @@ def tokenizers(byte_level_path: str, piece_path: str) -> tuple[Tokens, Tokens]:
     return Tokens.byte_level(byte_level_path), Tokens.pieces_of(piece_path)
 
 
-def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each list lie before every byte at which both have a token's end."""
-    found_a: list[int] = [0]
-    found_b: list[int] = [0]
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
+    """How many tokens of each list lie before every byte at which both have a token's end, from 0 on."""
+    found_a, found_b = [0], [0]
     done, span = 0, SPAN
     while found_a[-1] < len(ends_a):
         a, b = found_a[-1], found_b[-1]
@@ -89,29 +91,47 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.
         found_a += map(places_a.__getitem__, common)
         found_b += map(places_b.__getitem__, common)
         done, span = common[-1], SPAN
-    return np.array(found_a), np.array(found_b)
+    return found_a, found_b
 
 
-class PairTexts(dict):
-    """The written form of groups of one token each, by pair."""
+class Word(NamedTuple):
+    """How both tokenizers cut a stretch of text."""
 
-    def __missing__(self, pair: int) -> str:
-        text = f"{pair >> 32}|{pair & 0xFFFFFFFF}"
+    n_a: int
+    n_b: int
+    groups: str
+    #: Each pair of linked ids, as the first times 2^32 plus the second.
+    links: list[int]
+
+
+class Pairs(dict):
+    """Links with the written form of a group that has no other link. Each link is one object
+    wherever it occurs, which keeps counting fast."""
+
+    def __missing__(self, pair: int) -> tuple[int, str]:
+        found = pair, f"{pair >> 32}|{pair & 0xFFFFFFFF}"
         if len(self) < REMEMBERED:
-            self[pair] = text
-        return text
+            self[pair] = found
+        return found
 
 
 class Aligner:
-    """Groups and links of texts."""
+    """Groups and links of texts.
+
+    Neither tokenizer joins a space to what stands before it, so texts are aligned word by
+    word. Words recur: those met first are remembered, and new ones are aligned many at a time.
+    With pieces that do join a space to other signs, a text counts as one word.
+    """
 
     def __init__(self, a: Tokens, b: Tokens):
         self.a, self.b = a, b
-        self.pair_texts = PairTexts()
-        self.wide: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, list[int]]] = {}
+        joined = any(re.search(rb"[^ ] ", piece) for piece in b.pieces)
+        self.words = re.compile(r"(?s).+" if joined else r"(?s).+?(?<=\S)(?= )|.+").findall
+        self.known: dict[str, Word | None] = {}
+        self.pairs = Pairs()
 
-    def links(self, a: tuple[int, ...], b: tuple[int, ...]) -> list[int]:
-        """The pairs of a group's tokens that overlap, as the first id times 2^32 plus the second."""
+    def links(self, a: list[int], b: list[int]) -> list[int]:
+        """The pairs of a group's tokens whose bytes overlap."""
         found, i, j = [], 0, 0
         end_a, end_b = len(self.a.pieces[a[0]]), len(self.b.pieces[b[0]])
         while True:
@@ -123,39 +143,64 @@ class Aligner:
             end_a += len(self.a.pieces[a[i]]) if on_a else 0
             end_b += len(self.b.pieces[b[j]]) if on_b else 0
 
-    def group(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
-        """A group of several tokens as text, and its links."""
-        found = self.wide.get((a, b))
-        if not found:
-            found = f"{','.join(map(str, a))}|{','.join(map(str, b))}", self.links(a, b)
-            if len(a) + len(b) <= SHORT and len(self.wide) < REMEMBERED:
-                self.wide[a, b] = found
-        return found
-
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, list[int], list[int]]:
-        """Numbers of tokens, groups and links, the groups as text, and the distinct links with their numbers."""
-        nothing = 0, 0, 0, 0, "", [], []
-        if not text:
-            return nothing
-        source = f" {text}"
-        a, b = self.a.encode(source), self.b.encode(text)
-        whole = source.encode()
+    def learn(self, words: list[str]) -> None:
+        """Aligns words; one that a tokenizer doesn't give back unchanged is known as none. Each
+        starts with a space, which the second tokenizer adds itself."""
+        if not words:
+            return
+        text = "".join(words)
+        whole, a, b = text.encode(), self.a.encode(text), self.b.encode(text[1:])
         if any(b"".join(map(t.pieces.__getitem__, ids)) != whole for t, ids in ((self.a, a), (self.b, b))):
-            return nothing
-        ids_a, ids_b = np.array(a), np.array(b)
-        edges_a, edges_b = common_ends(self.a.sizes[ids_a].cumsum(), self.b.sizes[ids_b].cumsum())
-        # Groups of one token each are their only link; the others are expanded one by one.
-        pairs = (ids_a[edges_a[:-1]] << 32 | ids_b[edges_b[:-1]]).tolist()
-        written = list(map(self.pair_texts.__getitem__, pairs))
-        wide = np.flatnonzero((np.diff(edges_a) > 1) | (np.diff(edges_b) > 1)).tolist()
-        edges_a, edges_b = edges_a.tolist(), edges_b.tolist()
-        for group in wide:
-            written[group], more = self.group(tuple(a[edges_a[group]:edges_a[group + 1]]),
-                                              tuple(b[edges_b[group]:edges_b[group + 1]]))
-            pairs[group] = more[0]
-            pairs += more[1:]
-        times = Counter(pairs)
-        return len(a), len(b), len(written), len(pairs), ";".join(written), list(times), list(times.values())
+            if len(words) == 1:
+                self.known[text] = None
+            else:
+                self.learn(words[:len(words) // 2])
+                self.learn(words[len(words) // 2:])
+            return
+        ends = self.a.sizes[a].cumsum()
+        edges_a, edges_b = common_ends(ends, self.b.sizes[b].cumsum())
+        first_a, first_b = np.array(edges_a), np.array(edges_b)
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        last = np.searchsorted(ends[first_a[1:] - 1], word_ends, "right")
+        # A group of one token each is its only link; wider ones are expanded.
+        links = (np.array(a)[first_a[:-1]] << 32 | np.array(b)[first_b[:-1]]).tolist()
+        links, groups = map(list, zip(*map(self.pairs.__getitem__, links)))
+        wide = np.flatnonzero((np.diff(first_a) > 1) | (np.diff(first_b) > 1))
+        further: dict[int, list[int]] = defaultdict(list)
+        for group, word in zip(wide.tolist(), np.searchsorted(last, wide, "right").tolist()):
+            part_a = a[edges_a[group]:edges_a[group + 1]]
+            part_b = b[edges_b[group]:edges_b[group + 1]]
+            groups[group] = f"{','.join(map(str, part_a))}|{','.join(map(str, part_b))}"
+            further[word] += [self.pairs[pair][0] for pair in self.links(part_a, part_b)[1:]]
+        done = 0
+        for i, (word, to) in enumerate(zip(words, last.tolist())):
+            self.known[word] = Word(edges_a[to] - edges_a[done], edges_b[to] - edges_b[done],
+                                    ";".join(groups[done:to]), links[done:to] + further.get(i, []))
+            done = to
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, list[int], list[int]]]:
+        """Per text the numbers of tokens, groups and links, the groups as text, and the distinct
+        links with their numbers."""
+        cut = [self.words(f" {text}") if text else [] for text in texts]
+        new = list(set().union(*cut) - self.known.keys())
+        self.learn([word for word in new if not word[-1].isspace()])
+        for word in new:  # white space at an end would join the next word's
+            if word[-1].isspace():
+                self.learn([word])
+        for words in cut:
+            told = list(map(self.known.__getitem__, words))
+            if not told or None in told:
+                yield 0, 0, 0, 0, "", [], []
+                continue
+            n_a, n_b, groups, links = zip(*told)
+            written = ";".join(groups)
+            times = Counter(chain.from_iterable(links))
+            yield (sum(n_a), sum(n_b), written.count(";") + 1, times.total(), written,
+                   list(times), list(times.values()))
+        full = len(self.known) > REMEMBERED
+        for word in new:  # common words come early, so those known longest stay
+            if full or len(word) > SHORT:
+                del self.known[word]
 
 
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -180,7 +225,7 @@ def aligned(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame
         for batch in batches:
             for i in range(0, len(batch), 200):
                 part = batch.slice(i, 200)
-                rows = list(map(aligner.align, part.column("text").to_pylist()))
+                rows = aligner.align(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]], names)
 

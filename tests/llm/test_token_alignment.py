@@ -79,7 +79,7 @@ def test_byte_level_ids_and_long_texts(paths, monkeypatch):
     for text in filter(None, TEXTS):
         ids = byte_level.encode(" " + text, add_special_tokens=False).ids
         assert both[0].encode(" " + text) == ids
-        n_a, _, _, n_links, groups, *_ = aligner.align(text)
+        n_a, _, _, n_links, groups, *_ = next(aligner.align([text]))
         if n_a:
             assert [int(i) for g in groups.split(";") for i in g.split("|")[0].split(",")] == ids
             assert n_links >= n_a
