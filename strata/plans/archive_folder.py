@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from strata.operators import with_run_timestamp
 from strata.plans.bronze import bronze_frame
+from strata.plans.erasure import without_erased
 from strata.plans.gold_customer import load_customer
 from strata.plans.gold_sales import load_gold_sales
 from strata.plans.layout import Layout
@@ -18,10 +19,12 @@ from strata.schemas import (
     AUDIT_COLUMNS,
     BRONZE_SCHEMA,
     EXPORT_COLUMNS,
+    GOLD_SALES_SCHEMA,
     LANDING_AUDIT,
     PARTITION_KEYS,
 )
 from strata.sources import read_or_empty, read_partitioned, write_table
+from strata.sources.versions import clear
 from strata.sources.archives import list_archives, unreadable_archives, zip_csv_rows
 
 ARCHIVE_BRONZE_SCHEMA = T.StructType(
@@ -53,13 +56,14 @@ def load_new_archives(spark: SparkSession, folder: str, layout: Layout,
     write_table(unreadable_archives(new), quarantine, "overwrite")
 
     staged = layout.staging(f"archives-{uuid.uuid4().hex[:12]}")
-    write_table(archive_bronze_rows(new, run_ts), staged, "errorifexists")
+    write_table(without_erased(archive_bronze_rows(new, run_ts), layout), staged, "errorifexists")
     rows = spark.read.schema(ARCHIVE_BRONZE_SCHEMA).parquet(staged)
     bronze = read_or_empty(spark, layout.bronze, ARCHIVE_BRONZE_SCHEMA, verify=False)
     left = bronze.join(rows.select("file_path").distinct(), "file_path", "left_semi")
     compared = [c for c in rows.columns if c != "execution_datetime"]
     missing = with_run_timestamp(rows.select(*compared).exceptAll(left.select(*compared)), run_ts)
     write_table(missing.select(*rows.columns), layout.bronze, "append", PARTITION_KEYS)
+    clear(spark, staged, rows.schema)
 
     bad = spark.read.schema(_ARCHIVE_SCHEMA).parquet(quarantine)
     write_table(new.select("path").join(bad, "path", "left_anti"), noted, "append")
@@ -73,6 +77,7 @@ def run_archive_folder(spark: SparkSession, folder: str, layout: Layout, run_ts:
     bronze = read_or_empty(spark, layout.bronze, ARCHIVE_BRONZE_SCHEMA, verify=False)
     load_silver(bronze, layout.silver, run_ts)
     silver = read_partitioned(spark, layout.silver, silver_frame(bronze, run_ts).schema)
-    load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run_ts,
-                    layout.staging(f"sales_delta-{uuid.uuid4().hex[:12]}"))
+    delta = layout.staging(f"sales_delta-{uuid.uuid4().hex[:12]}")
+    load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run_ts, delta)
+    clear(spark, delta, GOLD_SALES_SCHEMA)
     load_customer(silver, layout.customer, as_of, run_ts, layout.silver_lineage)

@@ -1,13 +1,7 @@
-"""Compaction of a partitioned table beside its readers.
-
-Parquet folders can't be replaced in one step, so the compacted rows go to a new
-folder, and a small log says which folder holds the table now. A reader that has
-found its folder keeps it: compaction never changes a folder that is in use.
-"""
+"""Compaction of a partitioned table beside its readers, into a new version of the table."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import PARTITION_KEYS
-from strata.sources import read_or_empty, read_partitioned, write_table
+from strata.sources import read_partitioned
+from strata.sources.versions import current_folder, new_folder, publish
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                            T.StructField("folder", T.StringType())])
-
-
-def _log(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, f"{path}_versions/log", _LOG_SCHEMA)
-
-
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the rows of the table at ``path``: that of the
-    newest finished compaction, or ``path`` itself. Loads that append to a
-    compacted table take this folder as their target."""
-    newest = _log(spark, path).agg(F.max_by("folder", "version")).first()[0]
-    return f"{path}_versions/{newest}" if newest else path
-
 
 def _wanted_files(table: DataFrame, keys: Sequence[str], file_bytes: int) -> DataFrame:
     """Per partition, how many files its rows should fill: by size, but fewer
@@ -52,9 +32,8 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType,
     """Rewrites the table into fewer files per partition, every row, repeat and
     stamp kept, and returns its new folder.
 
-    The new folder counts only once its entry is in the log, written last as one
-    file. A stop before that leaves the table as it was. The old folder stays for
-    readers that still use it. Rows appended to it while a compaction runs would
+    A stop before the end leaves the table as it was. The old folder stays for readers
+    that still use it, and later loads append to the new one. Rows appended to it while a compaction runs would
     be left behind: run loads and compactions one after another.
     """
     table = read_partitioned(spark, current_folder(spark, path), schema)
@@ -64,12 +43,9 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType,
     rows = table.join(wanted, same_keys).select(*schema.names, "files")
     data = [c for c in schema.names if c not in keys]
     part = F.pmod(F.xxhash64(*data), F.col("files"))
-    folder = f"data-{uuid.uuid4().hex[:12]}"
-    new_path = f"{path}_versions/{folder}"
+    new_path = new_folder(path)
     # One task for each file to be: all its rows share the keys and ``part``.
     (rows.withColumn("part", part).repartition(*keys, "part").drop("files", "part")
      .write.partitionBy(*keys).parquet(new_path))
-    last = _log(spark, path).agg(F.max("version")).first()[0] or 0
-    entry = spark.createDataFrame([(last + 1, folder)], _LOG_SCHEMA).coalesce(1)
-    write_table(entry, f"{path}_versions/log", "append")
+    publish(spark, path, new_path)
     return new_path

@@ -13,6 +13,7 @@ from strata.plans.gold_sales import in_partitions_of
 from strata.plans.incremental import null_safe_semi, silver_keys
 from strata.schemas import EXPORT_COLUMNS, PARTITION_KEYS, SILVER_SCHEMA
 from strata.sources import read_or_empty, read_partitioned, write_table
+from strata.sources.versions import finish_replacement, replace_partitions
 
 _LANDED_AT = T.StructField("landed_at", T.TimestampType())
 CURRENT_SCHEMA = T.StructType(
@@ -49,6 +50,7 @@ def merge_current_lines(landing: DataFrame, path: str, run_ts: dt.datetime,
     line keeps a single row of nulls, which ``read_current_lines`` leaves out.
     """
     spark = landing.sparkSession
+    finish_replacement(spark, path, CURRENT_SCHEMA)
     stored = read_or_empty(spark, path, CURRENT_SCHEMA, verify=False)
     held = stored.select("row_id", F.struct("landed_at", "file_path").alias("held"),
                          F.struct(*PARTITION_KEYS).alias("left"))
@@ -65,7 +67,4 @@ def merge_current_lines(landing: DataFrame, path: str, run_ts: dt.datetime,
     rows = kept.select(*CURRENT_SCHEMA.names).unionByName(lines)
     emptied = null_safe_semi(touched, rows, how="left_anti")
     rows = rows.unionByName(emptied, allowMissingColumns=True)
-    # The rows come from the partitions they replace: copy them first.
-    write_table(rows, f"{staging_path}/partitions", "errorifexists")
-    write_table(spark.read.schema(CURRENT_SCHEMA).parquet(f"{staging_path}/partitions"), path,
-                "overwrite", PARTITION_KEYS, replace_partitions=True)
+    replace_partitions(rows, path)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.operators import new_rows, rename_columns, with_dataset_root, with_run_timestamp
 from strata.schemas import GOLD_SALES_COLUMNS, GOLD_SALES_SCHEMA, PARTITION_KEYS, SHIPMENT_KEY
-from strata.sources import append_if_nonempty, read_or_empty
+from strata.sources import append_if_nonempty, read_or_empty, read_partitioned
+from strata.sources.versions import current_folder
 
 # Silver names of the shipment columns that the sales table renames.
 SHIPMENT_RENAMES = {"ship_date": "shipment_date", "ship_mode": "shipment_mode"}
@@ -61,21 +62,6 @@ def partition_key(keys: Iterable[str] = PARTITION_KEYS) -> Column:
                                    for k in keys])
 
 
-def _encode(values: tuple) -> str:
-    return _KEY_SEP.join(_KEY_NULL if v is None else str(v) for v in values)
-
-
-def partition_filter(partitions: list[tuple], keys: Iterable[str] = PARTITION_KEYS) -> Column:
-    """A filter selecting exactly the given partitions, null keys included.
-
-    It references the partition columns only, so Spark applies it to the
-    partition listing and never opens the other partitions' files; the value
-    list becomes a hash set, so its cost does not grow with the number of
-    partitions per row.
-    """
-    return partition_key(keys).isin([_encode(p) for p in partitions])
-
-
 def in_partitions_of(table: DataFrame, rows: DataFrame,
                      keys: Iterable[str] = PARTITION_KEYS) -> DataFrame:
     """The rows of ``table`` in partitions that ``rows`` has keys of.
@@ -87,6 +73,11 @@ def in_partitions_of(table: DataFrame, rows: DataFrame,
     return table.join(touched, partition_key(keys) == F.col("_touched"), "left_semi")
 
 
+def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the sales table at ``path``, wherever its newest version lies."""
+    return read_partitioned(spark, current_folder(spark, path), GOLD_SALES_SCHEMA)
+
+
 def read_target(spark: SparkSession, silver: DataFrame, target_path: str,
                 prune_partitions: bool = False) -> DataFrame:
     """The sales target a load compares ``silver`` with.
@@ -106,11 +97,13 @@ def load_gold_sales(spark: SparkSession, silver: DataFrame, target_path: str,
                     dataset_root: str, run_ts: dt.datetime, staging_path: str,
                     prune_partitions: bool = False) -> tuple[int, DataFrame]:
     """Appends the new shipments of ``silver`` to the sales table at
-    ``target_path`` (see ``read_target`` for how the target is read).
+    ``target_path``, or to its newest version if it was compacted or repaired (see
+    ``read_target`` for how the target is read).
 
     Returns the number of appended rows and the appended rows. Nothing is
     written when there are none.
     """
+    target_path = current_folder(spark, target_path)
     target = read_target(spark, silver, target_path, prune_partitions)
     delta = sales_delta(silver, target, dataset_root, run_ts)
     return append_if_nonempty(delta, target_path, staging_path, PARTITION_KEYS)

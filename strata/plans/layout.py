@@ -43,6 +43,11 @@ class Layout:
     def customer(self) -> str:
         return f"{self.root}/golden/customer"
 
+    @property
+    def erased_orders(self) -> str:
+        """The list of orders that later loads leave out."""
+        return f"{self.root}/erased/orders"
+
     def staging(self, name: str) -> str:
         """A folder for intermediate results of one step."""
         return f"{self.root}/_staging/{name}"

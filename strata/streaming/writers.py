@@ -33,6 +33,7 @@ from strata.schemas import (
     SILVER_SCHEMA,
 )
 from strata.sources import read_or_empty, write_table
+from strata.sources.versions import current_folder
 
 BATCH = "batch_id"
 _MONTH_KEYS = ["year", "month"]
@@ -132,11 +133,11 @@ class SalesAppendWriter:
         staged = f"{self.staging_root}/sales_batch_{batch_id}"
         write_table(tuples, staged, "overwrite")
         tuples = spark.read.parquet(staged)
-        target = in_partitions_of(read_or_empty(spark, self.sales_path, GOLD_SALES_SCHEMA, verify=False),
-                                  tuples)
+        path = current_folder(spark, self.sales_path)
+        target = in_partitions_of(read_or_empty(spark, path, GOLD_SALES_SCHEMA, verify=False), tuples)
         delta = new_rows(tuples, target.select(*SHIPMENT_KEY), SHIPMENT_KEY)
         delta = with_run_timestamp(delta.withColumn("file_path", F.lit(self.dataset_root)), now)
-        write_table(delta.select(*GOLD_SALES_COLUMNS), self.sales_path, "append", PARTITION_KEYS)
+        write_table(delta.select(*GOLD_SALES_COLUMNS), path, "append", PARTITION_KEYS)
 
 
 class CustomerSummaryWriter:
