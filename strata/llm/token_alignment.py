@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -30,7 +31,9 @@ from strata.llm.byte_pairs import PATTERN
 #: Bytes whose ends are held in dictionaries at once; more only while no end is common.
 SPAN = 1 << 18
 #: A worker remembers so many words of up to ``SHORT`` characters.
-REMEMBERED, SHORT = 1 << 18, 40
+REMEMBERED, SHORT = 1 << 19, 40
+#: Bytes of text aligned together, but for a longer text.
+TOGETHER = 2_000_000
 #: Pairs linked most often are sent to every task; all others are joined by shuffle.
 FREQUENT_PAIRS = 100_000
 
@@ -223,8 +226,10 @@ def aligned(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame
         kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
         names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
         for batch in batches:
-            for i in range(0, len(batch), 200):
-                part = batch.slice(i, 200)
+            size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            edges = np.unique(size.astype(np.int64).cumsum() // TOGETHER, return_index=True)[1].tolist()
+            for i, to in zip(edges, [*edges[1:], len(batch)]):
+                part = batch.slice(i, to - i)
                 rows = aligner.align(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]], names)
