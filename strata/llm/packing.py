@@ -13,9 +13,11 @@ from __future__ import annotations
 import functools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,43 +27,71 @@ from strata.llm.staging import utf8
 
 CLASSES = 64
 BLOCK_TOKENS = 4_000_000
-REMEMBERED = 600_000
+#: Bytes of text reduced to distinct words at once, and bytes of words encoded at once.
+TOGETHER, ENCODED = 16_000_000, 500_000
+#: A worker remembers words of up to ``SHORT`` bytes, and so many bytes of them.
+SHORT, REMEMBERED = 40, 50_000_000
 
 
 class WordTokenizer:
     """Token ids of texts whose tokenizer never joins words across white space.
 
-    Words recur, so the ids of those met first are remembered, up to a fixed
-    number of words; others are encoded many at a time.
+    Each block of texts is reduced to its distinct words. Short ones are remembered in Arrow
+    arrays up to a fixed number of bytes, common words first; new ones are encoded many at a time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), 20_000):
-            part = [w.decode("utf-8", "replace") for w in words[i:i + 20_000]]
+        self.known = pa.array([], pa.string())
+        self.ids, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        words = words.cast(pa.binary()).to_pylist()
+        ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        length = np.cumsum([len(w) + 1 for w in words])
+        edges = np.unique(length // ENCODED, return_index=True)[1].tolist()
+        for i, to in zip(edges, [*edges[1:], len(words)]):
+            part = [w.decode("utf-8", "replace") for w in words[i:to]]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             begin = np.cumsum([0, *(len(w) + 1 for w in part)])
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            edge = (4 * np.searchsorted(starts, begin)).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update(zip(words[i:i + 20_000], map(ids.__getitem__, map(slice, edge, edge[1:]))))
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of every text, as unsigned 32-bit numbers."""
-        found = []
-        for i in range(0, len(texts), 1000):
-            words = [text.split() for text in texts[i:i + 1000]]
-            new = set().union(*words)
-            new = [w for w in new if w not in self.known]
-            self._learn(new)
-            found += [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
-            if len(self.known) > REMEMBERED:  # common words come early, so those known longest stay
-                for word in new:
-                    del self.known[word]
-        return found
+            starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(np.diff(np.searchsorted(starts, begin)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _block(self, texts: pa.Array) -> list[np.ndarray]:
+        cut = pc.ascii_split_whitespace(texts)
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary
+        at = pc.index_in(distinct, value_set=self.known)
+        short = pc.less_equal(pc.binary_length(distinct), SHORT)
+        row, total = pc.fill_null(at, 0).to_numpy().copy(), len(self.known)
+        ids, sizes = [self.ids], [self.sizes]
+        for kind in (short, pc.invert(short)):
+            new = pc.and_(pc.is_null(at), kind)
+            found = distinct.filter(new)
+            row[new.to_numpy(zero_copy_only=False)] = np.arange(total, total + len(found))
+            total += len(found)
+            for held, more in zip((ids, sizes), self._encoded(found)):
+                held.append(more)
+            if kind is short and self.known.nbytes + found.nbytes <= REMEMBERED:
+                self.known = pa.concat_arrays([self.known, found])
+                self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        ids, size = np.concatenate(ids), np.concatenate(sizes)
+        first = np.cumsum(size) - size
+        place = row[words.indices.to_numpy()]
+        done = np.r_[0, np.cumsum(size[place])]
+        found = ids[np.repeat(first[place] - done[:-1], size[place]) + np.arange(done[-1])]
+        edges = done[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        return [found[i:to] for i, to in zip(edges, edges[1:])]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text, as unsigned 32-bit numbers. ``texts`` is binary without nulls."""
+        texts = pc.cast(texts, options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
+        size = pc.binary_length(texts).to_numpy().astype(np.int64)
+        edges = np.unique(np.cumsum(size) // TOGETHER, return_index=True)[1].tolist()
+        return [ids for i, to in zip(edges, [*edges[1:], len(texts)]) for ids in self._block(texts[i:to])]
 
 
 @functools.cache
@@ -176,7 +206,7 @@ def packed(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window: int =
         held = 0
         for batch in batches:
             doc_ids += batch.column("doc_id").to_pylist()
-            new = [np.r_[t, end] for t in words.encode(batch.column("text").to_pylist())]
+            new = [np.r_[t, end] for t in words.encode(batch.column("text"))]
             tokens += new
             held += sum(map(len, new))
             if held >= BLOCK_TOKENS:
