@@ -28,9 +28,9 @@ from strata.llm.staging import utf8
 CLASSES = 64
 BLOCK_TOKENS = 4_000_000
 #: Bytes of text reduced to distinct words at once, and bytes of words encoded at once.
-TOGETHER, ENCODED = 16_000_000, 500_000
+TOGETHER, ENCODED = 4_000_000, 200_000
 #: A worker remembers words of up to ``SHORT`` bytes, and so many bytes of them.
-SHORT, REMEMBERED = 40, 50_000_000
+SHORT, REMEMBERED = 40, 16_000_000
 
 
 class WordTokenizer:
