@@ -16,7 +16,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,10 @@ TOGETHER = 2_000_000
 FREQUENT_PAIRS = 100_000
 
 
+SPACES = re.compile(r"\s ").search
+WORDS = re.compile(r"(?s).+?(?<=\S)(?= )|.+").findall
+
+
 class Tokens:
     """A tokenizer as ids of a text, and the bytes that each id stands for."""
 
@@ -97,14 +100,9 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list
     return found_a, found_b
 
 
-class Word(NamedTuple):
-    """How both tokenizers cut a stretch of text."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    #: Each pair of linked ids, as the first times 2^32 plus the second.
-    links: list[int]
+#: How both tokenizers cut a word: its numbers of tokens, its groups as text, and each pair of
+#: linked ids as the first times 2^32 plus the second. Plain tuples cost the garbage collector nothing.
+Word = tuple[int, int, str, tuple[int, ...]]
 
 
 class Pairs(dict):
@@ -128,11 +126,18 @@ class Aligner:
 
     def __init__(self, a: Tokens, b: Tokens):
         self.a, self.b = a, b
-        joined = any(re.search(rb"[^ ] ", piece) for piece in b.pieces)
-        self.words = re.compile(r"(?s).+" if joined else r"(?s).+?(?<=\S)(?= )|.+").findall
+        self.joined = any(re.search(rb"[^ ] ", piece) for piece in b.pieces)
         self.known: dict[str, Word | None] = {}
         self.pairs = Pairs()
 
+    def words(self, text: str) -> list[str]:
+        """The words of a text, each without the space before it, cut where a space follows another sign."""
+        if self.joined:
+            return [text]
+        if not SPACES(f" {text}"):
+            return text.split(" ")
+        return [word[1:] for word in WORDS(f" {text}")]
+
     def links(self, a: list[int], b: list[int]) -> list[int]:
         """The pairs of a group's tokens whose bytes overlap."""
         found, i, j = [], 0, 0
@@ -147,12 +152,12 @@ class Aligner:
             end_b += len(self.b.pieces[b[j]]) if on_b else 0
 
     def learn(self, words: list[str]) -> None:
-        """Aligns words; one that a tokenizer doesn't give back unchanged is known as none. Each
-        starts with a space, which the second tokenizer adds itself."""
+        """Aligns words; one that a tokenizer doesn't give back unchanged is known as none. The
+        second tokenizer adds the space before the first word itself."""
         if not words:
             return
-        text = "".join(words)
-        whole, a, b = text.encode(), self.a.encode(text), self.b.encode(text[1:])
+        text = " ".join(words)
+        whole, a, b = f" {text}".encode(), self.a.encode(f" {text}"), self.b.encode(text)
         if any(b"".join(map(t.pieces.__getitem__, ids)) != whole for t, ids in ((self.a, a), (self.b, b))):
             if len(words) == 1:
                 self.known[text] = None
@@ -163,7 +168,7 @@ class Aligner:
         ends = self.a.sizes[a].cumsum()
         edges_a, edges_b = common_ends(ends, self.b.sizes[b].cumsum())
         first_a, first_b = np.array(edges_a), np.array(edges_b)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
         last = np.searchsorted(ends[first_a[1:] - 1], word_ends, "right")
         # A group of one token each is its only link; wider ones are expanded.
         links = (np.array(a)[first_a[:-1]] << 32 | np.array(b)[first_b[:-1]]).tolist()
@@ -177,18 +182,18 @@ class Aligner:
             further[word] += [self.pairs[pair][0] for pair in self.links(part_a, part_b)[1:]]
         done = 0
         for i, (word, to) in enumerate(zip(words, last.tolist())):
-            self.known[word] = Word(edges_a[to] - edges_a[done], edges_b[to] - edges_b[done],
-                                    ";".join(groups[done:to]), links[done:to] + further.get(i, []))
+            self.known[word] = (edges_a[to] - edges_a[done], edges_b[to] - edges_b[done],
+                                ";".join(groups[done:to]), (*links[done:to], *further.get(i, ())))
             done = to
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, list[int], list[int]]]:
         """Per text the numbers of tokens, groups and links, the groups as text, and the distinct
         links with their numbers."""
-        cut = [self.words(f" {text}") if text else [] for text in texts]
+        cut = [self.words(text) if text else [] for text in texts]
         new = list(set().union(*cut) - self.known.keys())
-        self.learn([word for word in new if not word[-1].isspace()])
+        self.learn([word for word in new if word and not word[-1].isspace()])
         for word in new:  # white space at an end would join the next word's
-            if word[-1].isspace():
+            if not word or word[-1].isspace():
                 self.learn([word])
         for words in cut:
             told = list(map(self.known.__getitem__, words))
