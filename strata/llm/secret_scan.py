@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.spans import SPANS
+from strata.llm.spans import SPANS, touching_none, without_spans
 
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = re.compile(
@@ -97,11 +97,9 @@ def ordinary_chance(token: str) -> float:
 def tested_tokens(text: str, fixed: list[tuple]) -> list[tuple[int, int, float]]:
     """Long tokens outside the fixed spans: start, end and evidence, 0 unless they look random."""
     found = []
-    for m in TOKEN.finditer(text):
-        start, end = m.span()
-        if not any(s < end and start < e for _, s, e in fixed):
-            evidence = ordinary_chance(m[0])
-            found.append((start, end, evidence if evidence and looks_random(m[0]) else 0.0))
+    for start, end in touching_none([m.span() for m in TOKEN.finditer(text)], fixed):
+        evidence = ordinary_chance(text[start:end])
+        found.append((start, end, evidence if evidence and looks_random(text[start:end]) else 0.0))
     return found
 
 
@@ -133,6 +131,14 @@ def evidence_limit(docs: DataFrame, false_share: float = 0.01) -> float:
     return float(least[good[0]]) if len(good) else math.inf
 
 
+def all_spans(text: str, limit: float) -> list[tuple[str, int, int, bool]]:
+    """Fixed spans, and random tokens whose evidence reaches ``limit``, by start, then kind."""
+    fixed = fixed_spans(text)
+    spans = [(*s, True) for s in fixed] + [
+        ("random", start, end, False) for start, end, evidence in tested_tokens(text, fixed) if evidence >= limit]
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
 def with_secrets(docs: DataFrame, limit: float) -> DataFrame:
     """``docs`` without ``text`` but with ``spans``: kind, start, end, and whether a fixed pattern found it.
 
@@ -145,14 +151,8 @@ def with_secrets(docs: DataFrame, limit: float) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                fixed = fixed_spans(text or "")
-                spans = [(*s, True) for s in fixed] + [
-                    ("random", start, end, False) for start, end, evidence
-                    in tested_tokens(text or "", fixed) if evidence >= limit]
-                rows.append([dict(zip(("kind", "start", "end", "base"), s)) for s in
-                             sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))])
+            rows = [[dict(zip(("kind", "start", "end", "base"), s)) for s in all_spans(text or "", limit)]
+                    for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(rows, pa.list_(kinds))], ["row", "spans"])
 
@@ -160,3 +160,15 @@ def with_secrets(docs: DataFrame, limit: float) -> DataFrame:
     rows = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("row"), "text")
     schema = rows.select("row", F.lit(None).cast(SPANS).alias("spans")).schema
     return rows.mapInArrow(run, schema).select(*[F.col("row").getField(c).alias(c) for c in rest], "spans")
+
+
+def redacted(docs: DataFrame, limit: float) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``<secret>``; a null text stays null."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text and without_spans(text, [("secret", *s[1:]) for s in all_spans(text, limit)])
+                     for text in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import random
 import re
 import string
 
-from strata.llm.secret_scan import KINDS, evidence_limit, fixed_spans, looks_random, with_secrets
+from strata.llm.secret_scan import KINDS, evidence_limit, fixed_spans, looks_random, redacted, with_secrets
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -63,3 +63,10 @@ def test_random_tokens(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert with_secrets(docs, evidence_limit(docs)).collect() == []
+
+
+def test_redaction(spark):
+    docs = spark.createDataFrame([(1, "login: password=hunter2x now", 3), (2, None, 4), (3, "", 5), (4, "plain", 6)],
+                                 "doc_id int, text string, spans int")
+    assert [tuple(r) for r in redacted(docs, 5.0).orderBy("doc_id").collect()] == [
+        (1, "login: <secret> now", 3), (2, None, 4), (3, "", 5), (4, "plain", 6)]
