@@ -1,6 +1,7 @@
 """Byte-pair ids against tiktoken, and the way back."""
 
 import os
+import random
 
 import tiktoken
 
@@ -22,3 +23,13 @@ def test_ids_and_round_trip(spark):
         assert r.ids == plain.encode_ordinary(want[r.doc_id])
         assert bytes(r.decoded) == want[r.doc_id].encode()
     assert round_trip(docs.limit(0), path).collect() == []
+
+
+def test_long_words():
+    pairs = byte_pairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
+    rng = random.Random(3)
+    words = ["a" * 100_000, "abab" * 20_000, "=" * 9999 + "-" * 7777, "日本語" * 3000,
+             "".join(rng.choices("acgt", k=10_000)), "".join(rng.choices("etaoinshr", k=1500)),
+             "".join(rng.choices(["the", "and", "ing", "ation", "th", "e"], k=700))]
+    assert [ids.tolist() for ids in pairs.encode(words)] == [plain.encode_ordinary(w) for w in words]
