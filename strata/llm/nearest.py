@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged
+from strata.llm.staging import hash_share, staged
 
 BLOCK = 16
 #: Width of the early test in standard deviations.
 CONFIDENCE = 2.5
-CELL_ROWS = 20_000
+#: Candidates and queries compared in one task, about.
+CELL_ROWS, QUERY_ROWS = 20_000, 5_000
 
 
 class Lists:
@@ -83,10 +84,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float =
     smaller ``vec_id``. A query never finds its own id. Rows without an id, and
     vectors that are null, zero, of another length than most, or hold null or
     non-finite components take no part; repeated rows count once. Rotation and
-    centres are fitted to ``max_sample`` vectors of smallest hash at most; all vectors
+    centres are fitted to about ``max_sample`` vectors at most, drawn by hash; all vectors
     are indexed. The number of lists grows with the square root of the table up to
     ``max_lists``, the share ``probes`` of them is searched, and long lists are cut into
-    cells that are searched one by one.
+    cells that are searched one by one, for one block of queries at a time.
     """
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.col("vec_id").isNotNull() & sound & F.exists("embedding", lambda v: v != 0)
@@ -98,7 +99,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float =
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     rows = rows.where(F.size("embedding") == sizes["size"])
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("embedding").toPandas()
+    sample = (rows.where(hash_share("vec_id", sizes["n"], max_sample))
+              .orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").toPandas())
     lists = int(np.clip(np.sqrt(sizes["n"]) / 2, 1, max_lists))
     index = Lists(np.array(sample.embedding.tolist()), float(np.sqrt(sizes["longest"])), lists)
     probed = max(1, int(np.ceil(probes * len(index.centres))))
@@ -113,15 +115,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float =
     dealt = staged(rows.mapInPandas(lambda b: places(b, False, 1), kind)
                    .select("vec_id", "embedding", F.col("list")[0].alias("list")), "vector-lists")
     cells = dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("cells"))
+    wanted = queries.where(usable & (F.size("embedding") == sizes["size"])).select(
+        F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
+    blocks = max(1, -(-wanted.count() // QUERY_ROWS))
     members = dealt.join(F.broadcast(cells), "list").select(
-        "list", F.pmod(F.xxhash64("vec_id"), "cells").cast("int").alias("cell"), "vec_id", "embedding",
+        "list", F.pmod(F.xxhash64("vec_id"), "cells").cast("int").alias("cell"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "embedding",
         F.lit(False).alias("asks"))
-    asked = (queries.where(usable & (F.size("embedding") == sizes["size"]))
-             .select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
-             .mapInPandas(lambda b: places(b, True, probed), kind)
+    asked = (wanted.mapInPandas(lambda b: places(b, True, probed), kind)
              .select("vec_id", "embedding", F.explode("list").alias("list")).join(F.broadcast(cells), "list")
-             .select("list", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), "vec_id",
-                     "embedding", F.lit(True).alias("asks")))
+             .select("list", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"),
+                     F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "embedding",
+                     F.lit(True).alias("asks")))
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         asks = cell.asks.to_numpy(bool)
@@ -139,7 +144,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float =
                 out.append(pd.DataFrame({"query_id": name, "vec_id": known[near[best]], "score": score[best]}))
         return pd.concat(out)
 
-    found = members.unionByName(asked).groupBy("list", "cell").applyInPandas(search, schema)
+    found = members.unionByName(asked).groupBy("list", "cell", "block").applyInPandas(search, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.boosting import BINS, bin_edges, probability, to_bins
-from strata.llm.staging import staged, utf8
+from strata.llm.staging import hash_share, staged, utf8
 
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + UPPER.lower()
@@ -119,14 +119,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null and other labels
     are ignored, and so is a document with several. The model is fitted on the
-    driver to at most ``max_labelled`` labelled documents, those of smallest hash.
+    driver to about ``max_labelled`` labelled documents at most, drawn by hash.
     Only texts enter a score. Without labels every score is 0.5.
     """
     features = staged(with_features(docs), "text-features")
     single = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("y"), F.count(F.lit(1)).alias("n")).where("n = 1"))
-    sample = (features.join(single, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_labelled).select("x", "y").toPandas())
+    labelled = features.join(single, "doc_id")
+    sample = (labelled.where(hash_share("doc_id", labelled.count(), max_labelled))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").select("x", "y").toPandas())
     if not len(sample):
         return features.select("doc_id", F.lit(0.5).alias("score"))
     model = AdditiveModel(np.array(sample.x.tolist()), sample.y.to_numpy(float))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.sources.readers import read_or_empty
 from strata.workspace import new_workspace
 
 
@@ -23,6 +26,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished_steps(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The steps of a run that finished in ``folder``, and where each one's table lies."""
+    return {r.step: r.path for r in read_or_empty(
+        spark, f"{folder}/finished", T.StructType.fromDDL("step string, path string")).collect()}
+
+
+def finish_step(df: DataFrame, folder: str, step: str) -> str:
+    """Writes a step's table to a new place in ``folder``, and notes it there once it is whole."""
+    path = f"{folder}/{step.replace(' ', '-')}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    df.sparkSession.createDataFrame([(step, path)], "step string, path string").coalesce(1).write.mode(
+        "append").parquet(f"{folder}/finished")
+    return path
+
+
+def hash_share(key: Column | str, rows: int, most: int) -> Column:
+    """Whether a row is in a sample of about ``most`` of ``rows`` rows, drawn by the hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(min(1.0, most / max(rows, 1)) * (1 << 30))
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

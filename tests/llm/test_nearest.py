@@ -1,11 +1,15 @@
 """Neighbours found against a full comparison."""
 
 import numpy as np
+import pytest
 
+from strata.llm import nearest as search
 from strata.llm.nearest import nearest
 
 
-def test_recall_scores_and_odd_vectors(spark):
+@pytest.mark.parametrize("together", [25, 5000])
+def test_recall_scores_and_odd_vectors(spark, monkeypatch, together):
+    monkeypatch.setattr(search, "QUERY_ROWS", together)
     rng = np.random.default_rng(2)
     data = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1)) + rng.standard_normal(24)
     data[100:600] = data[100]
