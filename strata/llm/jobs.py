@@ -70,14 +70,14 @@ def personal_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training windows of 4096 tokens."""
     docs = corpus_table(spark, tables_dir, "documents")
-    return sequence_pieces(docs)
+    return sequence_pieces(docs).drop("ids")
 
 
 def sequence_pieces(docs: DataFrame) -> DataFrame:
-    """``docs`` packed with the word tokenizer of the folder TOKENIZER_DIR names."""
+    """``docs`` packed with the word tokenizer of the folder TOKENIZER_DIR names, with the pieces' ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.packed(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

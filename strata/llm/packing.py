@@ -220,3 +220,16 @@ def packed(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window: int =
              "sequence_id bigint, offset bigint")
 
 
+def windows(pieces: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``tokens`` (array) of every training window, from the pieces packed in it."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    joined = pieces.groupBy("sequence_id").agg(F.aggregate(
+        parts, F.lit(b""), lambda done, part: F.concat(done, part.ids)).alias("ids"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.frombuffer(ids.as_py(), "<u4").astype(np.int32) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("sequence_id"), pa.array(tokens, pa.list_(pa.int32()))], ["sequence_id", "tokens"])
+
+    return joined.mapInArrow(run, "sequence_id bigint, tokens array<int>")
