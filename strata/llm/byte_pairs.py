@@ -4,8 +4,8 @@ A text is split into pieces by a pattern, and pieces recur, so a task encodes
 each distinct piece once. A recursive query holds one row per piece and token
 position: neighbours are joined with the merge table, and every piece contracts
 its leftmost pair of lowest rank until no pair of it merges. In long pieces equal
-pairs merge together wherever this gives the same ids. Decoding joins ids with the
-vocabulary and puts the bytes together in order of position.
+pairs merge together wherever this gives the same ids. Decoding looks ids up in
+the vocabulary, a single row, and puts the bytes together in order of position.
 """
 
 from __future__ import annotations
@@ -69,9 +69,9 @@ SELECT step, place, token FROM state WHERE step = (SELECT max(step) FROM state)
 """
 
 JOIN_BYTES = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY place)) AS bytes
-FROM (SELECT text, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM encoded)
-JOIN vocabulary USING (token) GROUP BY text
+SELECT text, unhex(string_agg(words[token + 1], '' ORDER BY place)) AS bytes
+FROM (SELECT text, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM encoded), vocabulary
+GROUP BY text
 """
 
 
@@ -89,8 +89,8 @@ class BytePairs:
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int64).T)))
-        self._table("vocabulary", {"token": np.array(list(self.ranks.values()), np.int64),
-                                   "hex": [t.hex() for t in self.ranks]})
+        by_id = {r: t.hex() for t, r in self.ranks.items()}
+        self._table("vocabulary", {"words": [[by_id.get(i) for i in range(max(by_id) + 1)]]})
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
