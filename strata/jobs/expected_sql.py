@@ -564,3 +564,18 @@ CUSTOMER_AFTER_LAST_RUN = f"""
 SELECT * EXCLUDE (run_id) FROM ({CUSTOMER_SUMMARIES_PER_RUN})
 WHERE run_id = (SELECT max(run_id) FROM load_runs)
 """
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH held AS (
+  SELECT DISTINCT order_id, product_id FROM ({CURRENT_LINES}) WHERE product_id IS NOT NULL
+), products AS (
+  SELECT product_id, count(*) AS orders FROM held GROUP BY ALL
+), pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held)
+         / (CAST(a.orders AS DOUBLE) * CAST(b.orders AS DOUBLE)) AS lift
+FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b
+"""

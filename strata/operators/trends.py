@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.workspace import staged
+
 
 def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("month", F.trunc("order_date", "month"))
@@ -53,3 +55,25 @@ def shipment_lead_times(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("days").isNull(), F.col("n"))), F.lit(0)).alias("undated"),
         percentile(50).alias("median_days"), percentile(95).alias("p95_days"),
         F.max("days").alias("max_days"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that an order holds together, and how much more often than chance.
+
+    ``lift`` compares the orders that hold both with what independent products would
+    give. Orders are reduced to their distinct products first, and pairs are made within
+    an order, so the work grows with the lines of the orders and not with the products.
+    """
+    held = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    baskets = staged(held.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products")), "baskets")
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+             .select("product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    every = baskets.agg(F.count(F.lit(1)).alias("baskets"))
+    return (pairs.join(orders.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(orders.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .crossJoin(F.broadcast(every)).select(
+                "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together").cast("double") * F.col("baskets")
+                 / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from strata.jobs import customers
 from strata.jobs.common import RUN_TS, landing
+from strata.jobs.layers import silver_plan
+from strata.operators.misspellings import merge_misspelt
 from strata.plans.current_lines import current_lines
+from strata.plans.customer_layout import read_laid_out, write_by_customer_and_day
 from strata.plans.forecast import weekly_forecast
 from tests.helpers import spark_rows
 
@@ -60,3 +64,51 @@ def test_forecast_beats_repeating_the_mean(spark, data_root):
     assert spark_rows(past, ["sub_category", "week_start", "forecast"]) == Counter(
         (r.sub_category, r.week_start, round(r.forecast, 6)) for r in rows)
     lines.unpersist()
+
+
+def one_edit(a, b):
+    """Whether two names are equal or differ by one character inserted, deleted or replaced."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a == b or (len(a) == len(b) and a[same + 1:] == b[same + 1:]) or (
+        len(a) + 1 == len(b) and a[same:] == b[same + 1:])
+
+
+def test_misspelt_names_against_all_pairs(spark):
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abé", k=rng.randint(6, 10))) for _ in range(150)] + [
+        None, "", "anna berg", "ana berg", "ana burg", "anna berg", "bo"]
+    records = [(f"r{i:03}", name, 1) for i, name in enumerate(names)]
+    merged = {r: r for r, _, _ in records}
+    for _ in records:
+        for a, x, _ in records:
+            for b, y, _ in records:
+                if merged[b] < merged[a] and min(len(x or ""), len(y or "")) >= 8 and one_edit(x, y):
+                    merged[a] = merged[b]
+    df = spark.createDataFrame(records, "record_id string, customer_name string, name int")
+    assert spark_rows(merge_misspelt(df)) == Counter((r, name, merged[r]) for r, name, _ in records)
+    assert merge_misspelt(df.limit(0)).collect() == []
+
+
+def test_layout_opens_few_files(spark, small_dir, tmp_root):
+    silver = silver_plan(spark, small_dir).persist()
+    write_by_customer_and_day(silver, f"{tmp_root}/laid")
+    stored = read_laid_out(spark, f"{tmp_root}/laid")
+    assert spark_rows(stored.drop("data_file")) == spark_rows(silver)
+    files = defaultdict(list)
+    for r in stored.collect():
+        files[r.data_file].append(r)
+    assert len(files) >= 64 and max(map(len, files.values())) <= 2 * silver.count() / len(files)
+    for column in ("customer_id", "order_date"):
+        known = [[v for r in rows if (v := r[column]) is not None] for rows in files.values()]
+        ranges = [(min(v), max(v)) for v in known if v]
+        values = {v for own in known for v in own}
+        assert sum(low <= v <= high for v in values for low, high in ranges) <= 0.25 * len(files) * len(values)
+    for wanted in ({"customer_id": "WH-000001"}, {"order_date": dt.date(2023, 11, 6)}, {"customer_id": "none"}):
+        (column, value), = wanted.items()
+        found = read_laid_out(spark, f"{tmp_root}/laid", **wanted)
+        assert spark_rows(found.drop("data_file")) == spark_rows(silver.where(F.col(column) == value))
+        assert len(found.inputFiles()) <= len(files) / 2
+    write_by_customer_and_day(silver.limit(0), f"{tmp_root}/none")
+    assert read_laid_out(spark, f"{tmp_root}/none", customer_id="x").collect() == []

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from strata.jobs import expected_sql as sql
-from strata.jobs import incremental, reports
+from strata.jobs import customers, incremental, reports
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (reports.bronze_rows, sql.BRONZE_ROWS),
     (reports.silver_rows, sql.SILVER_ROWS),
     (reports.monthly_revenue, sql.MONTHLY_REVENUE),
+    (customers.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
     (reports.shipment_lead_times, sql.SHIPMENT_LEAD_TIMES),
     (incremental.silver_current_lines, sql.CURRENT_LINES),
     (incremental.customer_summary_stored_state, sql.CUSTOMER_AFTER_LAST_RUN),
@@ -122,7 +123,7 @@ def test_job_matches_sql_with_lineage(spark, tables, name, job, query):
 
 
 def test_incremental_jobs_match_sql(spark, small_dir):
-    from strata.jobs import incremental
+    from strata.jobs import customers, incremental
 
     con = duck(small_dir)
     assert_same(incremental.silver_partition_refresh(spark, small_dir), con,
