@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import hash_share, staged
+from strata.llm.staging import hash_share
+from strata.workspace import staged
 
 BLOCK = 16
 #: Width of the early test in standard deviations.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.boosting import BINS, bin_edges, probability, to_bins
-from strata.llm.staging import hash_share, staged, utf8
+from strata.llm.staging import hash_share, utf8
+from strata.workspace import staged
 
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + UPPER.lower()

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged, utf8, whole_groups
+from strata.llm.staging import utf8, whole_groups
 from strata.llm.suffix_array import common_prefixes, suffix_array
+from strata.workspace import staged
 
 GRAM = 32
 BLOCK = 1 << 20

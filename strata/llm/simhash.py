@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
-from strata.llm.staging import staged, utf8, whole_groups
+from strata.llm.staging import utf8, whole_groups
+from strata.operators.components import connected_components
+from strata.workspace import staged
 
 BITS = 64
 FAN_OUT = 8

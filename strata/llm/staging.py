@@ -12,18 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.readers import read_or_empty
-from strata.workspace import new_workspace
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps start from these files, so a lost executor costs a reread and
-    not a recomputation.
-    """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def finished_steps(spark: SparkSession, folder: str) -> dict[str, str]:
