@@ -38,7 +38,7 @@ FREQUENT_PAIRS = 100_000
 
 
 SPACES = re.compile(r"\s ").search
-WORDS = re.compile(r"(?s).+?(?<=\S)(?= )|.+").findall
+WORDS = re.compile(r"(?s).+?(?<=\S)(?= .)|.+").findall
 
 
 class Tokens:
@@ -131,10 +131,11 @@ class Aligner:
         self.pairs = Pairs()
 
     def words(self, text: str) -> list[str]:
-        """The words of a text, each without the space before it, cut where a space follows another sign."""
+        """The words of a text, each without the space before it, cut where a space follows another
+        sign. A single space at the end stays with the last word, as no tokenizer reads it alone."""
         if self.joined:
             return [text]
-        if not SPACES(f" {text}"):
+        if text[-1] != " " and not SPACES(f" {text}"):
             return text.split(" ")
         return [word[1:] for word in WORDS(f" {text}")]
 
@@ -191,9 +192,9 @@ class Aligner:
         links with their numbers."""
         cut = [self.words(text) if text else [] for text in texts]
         new = list(set().union(*cut) - self.known.keys())
-        self.learn([word for word in new if word and not word[-1].isspace()])
+        self.learn([word for word in new if not word[-1].isspace()])
         for word in new:  # white space at an end would join the next word's
-            if not word or word[-1].isspace():
+            if word[-1].isspace():
                 self.learn([word])
         for words in cut:
             told = list(map(self.known.__getitem__, words))

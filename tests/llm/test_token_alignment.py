@@ -12,7 +12,8 @@ from strata.workspace import staged
 
 TEXTS = [None, "", " ", "Hello, wörld!  two  spaces\n\n\ttab", "日本語のテキスト", "<|endoftext|> </s> <s> <0x41> <unk>",
          "a▁b", "\x00\x1c\x85", "é ﬁ ½ 😀👩‍👩‍👧", "unusualwordformations" * 300, "x" * 3000, " " * 3000,
-         "1234567.89 don't WE'LL", "same words here", "same words here"]
+         "1234567.89 don't WE'LL", "same words here", "same words here",
+         "a space at the end ", " i ", "a  ", "line \n "]
 
 
 @pytest.fixture(scope="module")
