@@ -67,8 +67,13 @@ def matrix(rows: pa.Table) -> np.ndarray:
 
 
 def every_pair(blocks: DataFrame, tiles: DataFrame, count: int) -> DataFrame:
-    """Each block of queries beside each of ``count`` tiles, joined on the tile's number."""
-    return blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(tiles, "tile")
+    """Each block of queries beside each of ``count`` tiles, joined on the tile's number.
+
+    Blocks are repeated for every tile, which Spark's size estimate leaves out. The hint
+    keeps it from broadcasting them, as all these copies would pass through the driver.
+    """
+    repeated = blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return repeated.hint("merge").join(tiles, "tile")
 
 
 def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from strata.llm import bit_slices, hard_negatives
+from strata.llm import bit_slices, hard_negatives, tiles
 from strata.llm.bit_slices import top_inner_products
 
 KIND = "vec_id bigint, embedding array<float>, label int, rank int, score string"
@@ -57,6 +57,13 @@ def test_few_vectors(spark):
     assert hard_negatives.hard_negatives(three, three).collect() == []
 
 
+def test_repeated_blocks_are_not_broadcast(spark):
+    blocks = spark.createDataFrame([(0, b"a"), (1, b"b")], "block int, queries binary")
+    pairs = tiles.every_pair(blocks, spark.createDataFrame([(i, b"x") for i in range(3)], "tile int, ids binary"), 3)
+    assert sorted((r.block, r.tile) for r in pairs.collect()) == [(b, t) for b in range(2) for t in range(3)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_halved_products_are_exact():
     rng = np.random.default_rng(1)
     for rows, inner, columns in [(1, 1, 1), (33, 65, 71), (100, 7, 300), (130, 67, 129)]:
