@@ -135,7 +135,8 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5,
 
     pairs = tiles.every_pair(blocks, candidates, count).select("block", *data)
     positives = tiles.merged(pairs.mapInArrow(lambda b: compared(b, True), tiles.BEST), n_positives)
-    known = staged(blocks.join(positives.toDF("block", "positive_scores", "positives"), "block"), "positives")
+    known = staged(blocks.hint("merge").join(
+        positives.toDF("block", "positive_scores", "positives"), "block"), "positives")
     pairs = tiles.every_pair(known, candidates, count).select("block", *data, "positive_scores")
     negatives = tiles.merged(pairs.mapInArrow(lambda b: compared(b, False), tiles.BEST), n_negatives)
 
@@ -150,5 +151,5 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5,
                 yield pa.RecordBatch.from_arrays([pa.array(c[real]) for c in columns], [
                     "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"])
 
-    return known.join(negatives, "block").select("own", "positives", "positive_scores", "scores", "ids").mapInArrow(
-        lines, result)
+    return known.hint("merge").join(negatives, "block").select(
+        "own", "positives", "positive_scores", "scores", "ids").mapInArrow(lines, result)

@@ -79,7 +79,9 @@ def test_hard_negatives(spark, rows, monkeypatch):
     whole = np.floor(data.astype(float) * 256).astype(int)
     unlabelled = spark.createDataFrame([(9000, [1.0] * 20, None, 1, "x")], KIND)
     vectors = table(spark, rows).union(unlabelled)
-    got = hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 30 = 0")).collect()
+    found = hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 30 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    got = found.collect()
     want = []
     for anchor in np.flatnonzero(ids % 30 == 0):
         score = whole @ whole[anchor]
