@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from strata.llm import personal_data
 from strata.llm.personal_data import fixed_spans, luhn, redacted, trained_judge, with_personal_data
 
 PLAIN = {
@@ -91,6 +92,24 @@ def test_unusual_forms(spark, copies, most):
         assert f" {span} " in row.text, (span, row.text)
 
 
+def test_every_example_counts(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [("".join(rng.choices("ab 123 ", k=30)) + f" +1 ({rng.randint(200, 999)}) 555-{i % 10_000:04} "
+             + "".join(rng.choices("ab 123 ", k=30)),) for i in range(25_000)]
+    docs = spark.createDataFrame(rows, "text string").repartition(8)
+    seen = []
+
+    class Recorder(personal_data.BoostedTrees):
+        def __init__(self, rows):
+            seen.append(rows.count())
+            super().__init__(rows, rounds=2)
+
+    monkeypatch.setattr(personal_data, "BoostedTrees", Recorder)
+    trained_judge(docs)
+    distinct = len({(*x, y) for text, in rows for x, y in personal_data.examples(text)})
+    assert distinct > 25_000 and 0.7 * distinct < seen[0] < 0.8 * distinct
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     judge = trained_judge(docs)
