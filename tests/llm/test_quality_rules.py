@@ -60,6 +60,12 @@ def test_verdicts(spark, rows):
         repr(r) for r in docs.collect() if found[r.doc_id].kept)
 
 
+def test_filter_counts_each_text_once(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_words string, score int")
+    plan = passing(docs, docs.select("doc_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[^#*$%&|<>]+") == 1
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert judged(docs, docs).collect() == [] and passing(docs, docs).collect() == []
