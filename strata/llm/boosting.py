@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -45,12 +46,14 @@ class BoostedTrees:
     """
 
     def __init__(self, rows: DataFrame, rounds: int = 60, depth: int = 3, rate: float = 0.2):
-        width = rows.select(F.size("x")).first()[0]
+        width, count = rows.agg(F.max(F.size("x")), F.count(F.lit(1))).first()
         steps = np.linspace(0, 1, BINS + 1)[1:-1].tolist()
         cuts = rows.select(*[F.percentile_approx(F.col("x")[i], steps).alias(f"c{i}") for i in range(width)]).first()
         self.edges = [np.unique(c) for c in cuts]
         bins = [bin_of(F.col("x")[i], e) for i, e in enumerate(self.edges)]
-        model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=BINS, seed=1).fit(rows.select(
+        # Spark looks for cuts in maxBins squared rows, so this takes in all; no feature has more than BINS values.
+        most = max(BINS, math.isqrt(count) + 1)
+        model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=most, seed=1).fit(rows.select(
             array_to_vector(F.array(*bins)).alias("features"), F.col("y").cast("double").alias("label")))
         inner = (1 << depth) - 1
         self.depth = depth
