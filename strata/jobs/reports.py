@@ -132,8 +132,8 @@ def customer_summary_exclude_future(spark: SparkSession, tables_dir: str,
 
 def customer_distinct_orders_approx(spark: SparkSession, tables_dir: str,
                                     as_of: dt.date = AS_OF) -> DataFrame:
-    """Approximate distinct orders per customer id per window (HyperLogLog++),
-    with fixed-size state per customer."""
+    """Approximate distinct orders per customer id per window (HyperLogLog),
+    with state per customer that stays small for few orders and bounded for many."""
     names = {5: "orders_5d", 15: "orders_15d", 30: "orders_30d", "total": "orders_total"}
     return trailing_counts(silver_rows(spark, tables_dir), ["customer_id"], "order_date",
                            as_of, (5, 15, 30), names=names, distinct_on="order_id",

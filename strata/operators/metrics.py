@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +46,8 @@ def trailing_counts(df: DataFrame, keys: Sequence[str], date_col: str, as_of: dt
     ``names`` maps each window (and ``'total'``) to an output column name;
     by default ``count_Nd`` and ``count_total``. With ``distinct_on`` the
     counts are distinct values of that column (nulls not counted); with
-    ``approximate`` too, they are HyperLogLog++ estimates with relative
-    standard deviation ``rsd``, whose state per group is fixed in size.
+    ``approximate`` too, they are HyperLogLog estimates with relative standard
+    deviation ``rsd``: a group's state grows with its values up to a fixed size.
     """
     names = dict(names or {})
     conds = window_conditions(date_col, as_of, windows, exclude_future)
@@ -71,7 +72,7 @@ def trailing_counts(df: DataFrame, keys: Sequence[str], date_col: str, as_of: dt
         if distinct_on is None:
             return F.count_if(cond) if cond is not None else F.count(F.lit(1))
         value = F.col(distinct_on) if cond is None else F.when(cond, F.col(distinct_on))
-        return F.approx_count_distinct(value, rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, math.ceil(2 * math.log2(1.04 / rsd))))
 
     aggs = [agg(conds[n]).alias(name) for n, name in zip(windows, out_names)]
     aggs.append(agg(None).alias(total_name))
