@@ -13,6 +13,7 @@ from strata.functions.dates import (
 from strata.functions.text import (
     name_part,
     parse_amount,
+    row_digest,
     snake_case_name,
 )
 
@@ -24,6 +25,7 @@ __all__ = [
     "pad_key",
     "parse_amount",
     "parse_strict_date",
+    "row_digest",
     "snake_case_name",
     "utc_day",
 ]

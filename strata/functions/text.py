@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,12 @@ def name_part(name: Column | str, index: int) -> Column:
     """
     c = F.col(name) if isinstance(name, str) else name
     return F.get(F.split(c, " "), index)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values in ``columns``, as text with their lengths: it
+    stands for the whole row where rows are only compared, nulls matching."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[
+        F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
+        for t in texts]), 256))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import date_pieces
-from strata.operators import new_rows, with_run_timestamp
+from strata.functions import date_pieces, row_digest
+from strata.operators import coerce_types, new_rows, with_run_timestamp
 from strata.plans.bronze import bronze_frame
 from strata.plans.gold_sales import in_partitions_of, shipment_tuples
 from strata.plans.runs import counts_by_date, summary_from_counts
@@ -33,6 +33,7 @@ from strata.schemas import (
     SILVER_SCHEMA,
 )
 from strata.sources import read_or_empty, write_table
+from strata.sources.files import data_files
 from strata.sources.versions import current_folder
 
 BATCH = "batch_id"
@@ -42,6 +43,11 @@ _SEEN_SCHEMA = T.StructType(
     LANDING_SCHEMA.fields + [T.StructField(BATCH, T.LongType())]
     + [T.StructField(k, T.StringType()) for k in _MONTH_KEYS])
 
+_LINES_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in [*CUSTOMER_GROUP, "order_date"]]
+    + [T.StructField("line", T.BinaryType()), T.StructField(BATCH, T.LongType())]
+    + [T.StructField(k, T.StringType()) for k in _MONTH_KEYS])
+
 _COUNTS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CUSTOMER_GROUP]
     + [T.StructField("order_date", T.DateType()), T.StructField("n", T.LongType()),
@@ -92,6 +98,37 @@ class SeenRows:
         return spark.read.schema(stored).parquet(folder).select(*LANDING_SCHEMA.names)
 
 
+class SeenLines:
+    """The distinct landed rows of every batch so far, each as a digest beside its
+    customer and order date: all that the customer summary is counted from.
+
+    ``rows_path`` may hold whole rows that ``SeenRows`` stored for earlier batches;
+    they count as seen.
+    """
+
+    def __init__(self, path: str, rows_path: str):
+        self.path = path
+        self.rows_path = rows_path
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Stores and returns the lines of ``batch`` that no earlier batch held."""
+        spark = batch.sparkSession
+        pieces = date_pieces("order_date")
+        lines = _as_lines(batch.withColumns({k: pieces[k] for k in _MONTH_KEYS}))
+        earlier = _stored(spark, self.path, _LINES_SCHEMA)
+        whole = _stored(spark, self.rows_path, _SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
+        earlier = earlier.where(F.col(BATCH) < batch_id).select(*lines.columns).unionByName(_as_lines(whole))
+        fresh = new_rows(lines, in_partitions_of(earlier, lines, _MONTH_KEYS), lines.columns)
+        folder = f"{self.path}/{BATCH}={batch_id}"
+        write_table(fresh, folder, "overwrite", _MONTH_KEYS)
+        stored = T.StructType([f for f in _LINES_SCHEMA.fields if f.name != BATCH])
+        return spark.read.schema(stored).parquet(folder)
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
+    return rows.select(*CUSTOMER_GROUP, "order_date", row_digest(EXPORT_COLUMNS).alias("line"), *_MONTH_KEYS)
+
+
 class SilverDedupeWriter:
     """Appends to silver the rows of each batch that no earlier batch held."""
 
@@ -152,7 +189,9 @@ class CustomerSummaryWriter:
     def __init__(self, silver_path: str | None, state_root: str, customer_path: str,
                  as_of: dt.date, run_ts: dt.datetime, dataset_root: str):
         self.silver = SilverDedupeWriter(silver_path, state_root) if silver_path else None
-        self.seen = SeenRows(f"{state_root}/seen_rows")
+        self.lines_path = f"{state_root}/seen_lines"
+        self.seen = (SeenRows(f"{state_root}/seen_rows") if silver_path
+                     else SeenLines(self.lines_path, f"{state_root}/seen_rows"))
         self.counts_path = f"{state_root}/counts"
         self.customer_path = customer_path
         self.as_of = as_of
@@ -161,10 +200,12 @@ class CustomerSummaryWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.silver and data_files(spark, self.lines_path):
+            raise ValueError(f"{self.lines_path} holds batches that were kept without silver")
         fresh = self.seen.add(batch, batch_id)
         if self.silver:
             self.silver.append(fresh)
-        lines = silver_frame(bronze_frame(fresh, self.run_ts), self.run_ts)
+        lines = coerce_types(fresh.select(*CUSTOMER_GROUP, "order_date"), dates=["order_date"])
         write_table(counts_by_date(lines), f"{self.counts_path}/{BATCH}={batch_id}", "overwrite")
         counts = _stored(spark, self.counts_path, _COUNTS_SCHEMA).where(F.col(BATCH) <= batch_id)
         summary = summary_from_counts(counts, self.as_of, self.run_ts, self.dataset_root)

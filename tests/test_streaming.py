@@ -18,6 +18,7 @@ from strata.streaming import (
     landing_stream,
     start_bronze_stream,
 )
+from strata.streaming.writers import SeenRows
 from tests.helpers import spark_rows
 
 
@@ -133,3 +134,19 @@ def test_streamed_and_other_rows_never_hide_each_other(spark, tmp_root):
     load_bronze(rows, loaded, RUN_TS)
     with pytest.raises(ValueError, match="rows of other loads"):
         start_bronze_stream(landing_stream(spark, src), loaded, os.path.join(tmp_root, "ck2"))
+
+
+def test_summary_state_keeps_digests_and_knows_whole_rows(spark, tmp_root):
+    state, customer = os.path.join(tmp_root, "state"), os.path.join(tmp_root, "customer")
+    SeenRows(os.path.join(state, "seen_rows")).add(landed(spark, [("A", "1", "f1")]), 0)
+    writer = CustomerSummaryWriter(None, state, customer, RUN_TS.date(), RUN_TS, "root")
+    for _ in range(2):
+        writer(landed(spark, [("A", "1", "f2"), ("A", "2", "f2"), ("A", None, "f2")]), 1)
+    writer(landed(spark, [("A", "2", "f3"), ("A", "", "f3")]), 2)
+    assert [r.total_quantity_of_orders for r in spark.read.parquet(customer).collect()] == [3]
+    lines = spark.read.parquet(os.path.join(state, "seen_lines"))
+    assert lines.count() == 3 and "product_name" not in lines.columns
+    with_silver = CustomerSummaryWriter(os.path.join(tmp_root, "silver"), state, customer,
+                                        RUN_TS.date(), RUN_TS, "root")
+    with pytest.raises(ValueError, match="without silver"):
+        with_silver(landed(spark, [("A", "3", "f4")]), 3)
