@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import pad_key
+from strata.functions import pad_key, row_digest
 from strata.jobs.common import (
     RUN_TS,
     SPLIT_LANDED_AT,
@@ -19,7 +19,7 @@ from strata.jobs.common import (
     table,
 )
 from strata.jobs.reports import SILVER_ROOT
-from strata.operators import new_rows
+from strata.operators import coerce_types, new_rows
 from strata.plans import bronze_frame, load_bronze, load_gold_sales, load_silver, silver_frame
 from strata.plans.current_lines import merge_current_lines, read_current_lines
 from strata.plans.gold_customer import customer_summary
@@ -40,6 +40,7 @@ from strata.plans.runs import (
 )
 from strata.schemas import (
     BRONZE_SCHEMA,
+    CUSTOMER_GROUP,
     CUSTOMER_SCHEMA,
     EXPORT_COLUMNS,
     GOLD_SALES_SCHEMA,
@@ -153,9 +154,9 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
     """The customer summary maintained run by run from kept state.
 
     Each run reads only the lines landed since the previous run's cut-off.
-    Two tables are kept between runs: the distinct rows seen so far (silver
-    rows, partitioned by date), against which new rows are compared only in
-    the partitions they touch, and line counts per (customer group, order
+    Two tables are kept between runs: the distinct rows seen so far (each as a
+    digest beside its customer and date, partitioned by date), against which new
+    rows are compared only in the partitions they touch, and line counts per (customer group, order
     date), from which any as-of day's windows can be counted. Each run writes
     new versions of both and publishes its summary.
     """
@@ -163,7 +164,7 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
     schedule = load_schedule(table(spark, tables_dir, "load_runs"))
     landed = landing(spark, tables_dir)
     seen_path = f"{layout.root}/state/seen_rows"
-    compare = EXPORT_COLUMNS + PARTITION_KEYS
+    compare = _SEEN_SCHEMA.names
     counts = None
     summaries = []
     previous = None
@@ -172,15 +173,15 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
         if previous is not None:
             window = window & (F.col("landed_at") >= F.lit(previous))
         previous = run.landed_until
-        batch = silver_keys(landed.where(window)).select(*compare).distinct()
+        batch = silver_keys(landed.where(window)).withColumn(
+            "line", row_digest(EXPORT_COLUMNS)).select(*compare).distinct()
         seen = in_partitions_of(read_or_empty(spark, seen_path, _SEEN_SCHEMA, verify=False), batch)
         fresh = new_rows(batch, seen, compare)
         staged = f"{layout.root}/state/fresh_{run.run_id}"
         write_table(fresh, staged, "errorifexists")
         fresh = spark.read.schema(_SEEN_SCHEMA).parquet(staged)
         write_table(fresh, seen_path, "append", PARTITION_KEYS)
-        typed = silver_frame(fresh.withColumn("file_path", F.lit(None).cast("string")), run.run_ts)
-        new_counts = counts_by_date(typed)
+        new_counts = counts_by_date(coerce_types(fresh, dates=["order_date"]))
         merged = new_counts if counts is None else counts.unionByName(new_counts)
         merged = merged.groupBy(*merged.columns[:-1]).agg(F.sum("n").alias("n"))
         counts_path = f"{layout.root}/state/counts_{run.run_id}"
@@ -195,7 +196,8 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 _SEEN_SCHEMA = T.StructType(
-    [f for f in BRONZE_SCHEMA.fields if f.name in EXPORT_COLUMNS]
+    [T.StructField(c, T.StringType()) for c in [*CUSTOMER_GROUP, "order_date"]]
+    + [T.StructField("line", T.BinaryType())]
     + [T.StructField(k, T.StringType()) for k in PARTITION_KEYS])
 
 

@@ -12,6 +12,7 @@ from strata.functions import (
     pad_key,
     parse_amount,
     parse_strict_date,
+    row_digest,
     snake_case_name,
 )
 
@@ -76,3 +77,9 @@ def test_snake_case_names():
     assert snake_case_name("Order ID") == "order_id"
     assert snake_case_name("OrderID") == "orderid"
     assert snake_case_name(snake_case_name("Line-No")) == "line_no"
+
+
+def test_row_digest_tells_rows_apart(spark):
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("-", None), (None, None), ("1:a", "b")]
+    df = spark.createDataFrame(rows + rows, "x string, y string")
+    assert df.select(row_digest(["x", "y"])).distinct().count() == len(rows)
