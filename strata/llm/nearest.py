@@ -23,6 +23,8 @@ BLOCK = 16
 CONFIDENCE = 2.5
 #: Candidates and queries compared in one task, about.
 CELL_ROWS, QUERY_ROWS = 20_000, 5_000
+#: Pairs of a query and a point held in memory at once.
+PAIRS = 1_000_000
 
 
 class Lists:
@@ -56,24 +58,43 @@ class Lists:
         return np.argsort(far, axis=1, kind="stable")[:, :n]
 
 
-def scan(queries: np.ndarray, points: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query the points that may be among its ``k`` nearest, found block by block."""
-    size, found = points.shape[1], []
-    first = ((points[:, :BLOCK] ** 2).sum(axis=1)[None] - 2 * queries[:, :BLOCK] @ points[:, :BLOCK].T
-             + (queries[:, :BLOCK] ** 2).sum(axis=1)[:, None])
-    for query, partial in zip(queries, first):
-        start = np.argpartition(partial, min(16 * k, len(points) - 1))[:16 * k + 1]
-        exact = np.sort(((points[start] - query) ** 2).sum(axis=1))
-        limit = exact[k] if len(exact) > k else np.inf
-        live = np.arange(len(points))
-        for read in range(BLOCK, size, BLOCK):
-            wide = (1 + CONFIDENCE / np.sqrt(read)) ** 2
-            keep = partial * (size / read) <= limit * wide + 1e-6
-            live, partial = live[keep], partial[keep]
-            part = slice(read, min(read + BLOCK, size))
-            partial = partial + ((points[live, part] - query[part]) ** 2).sum(axis=1)
-        found.append(live[partial <= limit + 1e-4 * (1 + abs(limit) if np.isfinite(limit) else 1)])
-    return found
+def scan(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a point that may be among its ``k`` nearest, found block by block.
+
+    All queries are compared at once: in matrices while many pairs are left, then pair by pair.
+    """
+    size = points.shape[1]
+
+    def distances(part: slice) -> np.ndarray:
+        near, far = queries[:, part], points[:, part]
+        return (far ** 2).sum(axis=1)[None] - 2 * near @ far.T + (near ** 2).sum(axis=1)[:, None]
+
+    partial = distances(slice(0, BLOCK))
+    start = np.argpartition(partial, min(16 * k, len(points) - 1), axis=1)[:, :16 * k + 1]
+    apart = points[start] - queries[:, None]
+    exact = np.sort(np.einsum("qpd,qpd->qp", apart, apart), axis=1)
+    limit = exact[:, k] if exact.shape[1] > k else np.full(len(queries), np.inf, exact.dtype)
+    live, pairs = np.ones(partial.shape, bool), None
+    for read in range(BLOCK, size, BLOCK):
+        most = limit * (1 + CONFIDENCE / np.sqrt(read)) ** 2 + 1e-6
+        part = slice(read, min(read + BLOCK, size))
+        if pairs is None:
+            live &= partial * (size / read) <= most[:, None]
+            if 8 * np.count_nonzero(live) > live.size:
+                partial += distances(part)
+                continue
+            pairs = np.nonzero(live)
+            partial = partial[pairs]
+        else:
+            keep = partial * (size / read) <= most[pairs[0]]
+            pairs, partial = (pairs[0][keep], pairs[1][keep]), partial[keep]
+        partial = partial + ((points[pairs[1], part] - queries[pairs[0], part]) ** 2).sum(axis=1)
+    if pairs is None:
+        pairs = np.nonzero(live)
+        partial = partial[pairs]
+    most = limit + 1e-4 * (1 + np.where(np.isfinite(limit), np.abs(limit), 0))
+    keep = partial <= most[pairs[0]]
+    return pairs[0][keep], pairs[1][keep]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float = 0.7,
@@ -135,14 +156,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: float =
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         data, ids = np.array(cell.embedding.tolist()), cell.vec_id.to_numpy()
         asking, held = data[asks], data[~asks]
-        points, known, out = index.place(held), ids[~asks], []
-        for i in range(0, int(asks.sum()), 256):
-            wanted, names = asking[i:i + 256], ids[asks][i:i + 256]
-            for name, vector, near in zip(names, wanted, scan(index.place(wanted, True), points, k)):
-                near = near[known[near] != name]
-                score = (held[near] * vector).sum(axis=1) if len(near) else np.empty(0)
-                best = np.lexsort((known[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": name, "vec_id": known[near[best]], "score": score[best]}))
+        points, known, names, out = index.place(held), ids[~asks], ids[asks], []
+        together = max(1, min(256, PAIRS // len(points)))
+        for i in range(0, len(names), together):
+            query, near = scan(index.place(asking[i:i + together], True), points, k)
+            query = query + i
+            other = known[near] != names[query]
+            query, near = query[other], near[other]
+            score = (held[near] * asking[query]).sum(axis=1)
+            order = np.lexsort((known[near], -score, query))
+            query, near, score = query[order], near[order], score[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            out.append(pd.DataFrame({"query_id": names[query[best]], "vec_id": known[near[best]], "score": score[best]}))
         return pd.concat(out)
 
     found = members.unionByName(asked).groupBy("list", "cell", "block").applyInPandas(search, schema)

@@ -31,6 +31,19 @@ def test_recall_scores_and_odd_vectors(spark, monkeypatch, together):
     assert hits >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("groups", [1, 40])
+def test_scan_compares_all_queries_at_once(groups):
+    rng = np.random.default_rng(3)
+    centres = 20 * rng.standard_normal((groups, 64))
+    points = (centres[np.arange(4000) % groups] + rng.standard_normal((4000, 64))).astype(np.float32)
+    queries = (centres[np.arange(30) % groups] + rng.standard_normal((30, 64))).astype(np.float32)
+    query, near = search.scan(queries, points, 5)
+    assert len(query) == len(near) < 30 * 4000 / 4
+    for i in range(30):
+        nearest_five = np.argsort(((points - queries[i]) ** 2).sum(axis=1))[:5]
+        assert set(nearest_five) <= set(near[query == i])
+
+
 def test_few_vectors(spark):
     kind = "vec_id bigint, embedding array<double>"
     three = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], kind)
