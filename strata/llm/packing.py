@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.staging import utf8
+from strata.llm.staging import memory_returned, utf8
 
 CLASSES = 64
 BLOCK_TOKENS = 4_000_000
@@ -216,7 +216,7 @@ def packed(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window: int =
             yield block()
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(
-        run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
+        memory_returned(run), "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
              "sequence_id bigint, offset bigint")
 
 

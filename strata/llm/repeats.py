@@ -17,11 +17,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import utf8, whole_groups
+from strata.llm.staging import memory_returned, utf8, whole_groups
 from strata.llm.suffix_array import common_prefixes, suffix_array
 from strata.workspace import staged
 
@@ -30,6 +31,8 @@ BLOCK = 1 << 20
 MOST_STARTS = 512
 #: The most bytes of different stretches that one suffix array covers.
 MOST_SORTED = 4 << 20
+#: Smaller groups are sorted together up to about so many bytes: more would only need more memory.
+SORTED_TOGETHER = 1 << 20
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -145,10 +148,20 @@ def repeated_runs(data: np.ndarray, begin: np.ndarray, copies: np.ndarray, width
     return stretch[again[first]], again[first] - fresh[stretch[again[first]]], np.diff(np.r_[first, len(again)])
 
 
+def _sorted_together(groups: pa.Table) -> Iterator[pa.Table]:
+    """Whole groups of stretches cut into tables of about ``SORTED_TOGETHER`` bytes or one group."""
+    key = groups.column("key").to_numpy()
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    size = pc.binary_length(groups.column("stretch")).to_numpy().astype(np.int64)
+    before = (np.cumsum(size) - size)[first]
+    edges = first[np.unique(before // SORTED_TOGETHER, return_index=True)[1]].tolist()
+    for start, end in zip(edges, [*edges[1:], len(groups)]):
+        yield groups.slice(start, end - start).combine_chunks()
+
+
 def _search(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"]):
-            table = table.combine_chunks()
+        for table in (part for groups in whole_groups(batches, ["key"]) for part in _sorted_together(groups)):
             data, begin = _bytes(table.column("stretch").chunk(0))
             stretch, start, starts = repeated_runs(
                 data, begin, table.column("copies").to_numpy(), width)
@@ -182,7 +195,7 @@ def _strings(width: int):
 def _counted_runs(stretches: DataFrame, width: int) -> DataFrame:
     """What ``_search`` finds, by counting each string in a group of its own."""
     strings = staged(stretches.mapInArrow(
-        _strings(width), "key bigint, content bigint, copies bigint, first bigint, string bigint"), "single-strings")
+        memory_returned(_strings(width)), "key bigint, content bigint, copies bigint, first bigint, string bigint"), "single-strings")
     again = strings.groupBy("key", "string").agg(F.sum("copies").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("key", "content").orderBy("first"))
     return (strings.join(again, ["key", "string"], "left_semi")
@@ -241,7 +254,7 @@ def without_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     texts = docs.select(utf8("text").alias("text"), text_digest().alias("digest"))
     stretches = staged(
         texts.where(F.octet_length("text") >= width).mapInArrow(
-            _stretches(width),
+            memory_returned(_stretches(width)),
             "key bigint, content bigint, digest binary, start bigint, starts bigint, "
             "inside boolean"), "stretches")
     again = stretches.groupBy("key").agg(
@@ -259,18 +272,18 @@ def without_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
         asked = one_each.join(F.broadcast(large), "key", kind).groupBy("at.digest").agg(F.collect_list(
             F.struct("at.start", "at.starts", "key", "content", "copies")).alias("asked"))
         return distinct.join(asked, "digest").select("text", "asked").mapInArrow(
-            _cut_out(width), "key bigint, content bigint, copies bigint, stretch binary")
+            memory_returned(_cut_out(width)), "key bigint, content bigint, copies bigint, stretch binary")
 
     found = staged(
         cut_out("left_anti").repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_search(width), "key bigint, content bigint, first bigint, length bigint"),
+        .mapInArrow(memory_returned(_search(width)), "key bigint, content bigint, first bigint, length bigint"),
         "repeated-strings")
     if not large.isEmpty():
         found = found.unionByName(staged(_counted_runs(cut_out("left_semi"), width), "counted-strings"))
     runs = members.join(found, ["key", "content"]).groupBy("digest").agg(F.collect_list(
         F.struct((F.col("start") + F.col("first")).alias("first"), "length")).alias("runs"))
     return distinct.join(runs, "digest", "left").select("digest", "text", "runs").mapInArrow(
-        _without, "digest binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        memory_returned(_without), "digest binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def drop_repeats(docs: DataFrame, width: int = 200) -> DataFrame:

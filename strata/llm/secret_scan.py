@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.spans import SPANS, touching_none, without_spans
+from strata.llm.staging import memory_returned
 
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = re.compile(
@@ -119,7 +120,7 @@ def evidence_limit(docs: DataFrame, false_share: float = 0.01) -> float:
     Benjamini and Hochberg's procedure over every long token of ``docs``, on a
     histogram of fixed size. Infinite where no token qualifies.
     """
-    rows = (docs.where("text is not null").select("text").mapInArrow(_evidence, "step bigint, n bigint")
+    rows = (docs.where("text is not null").select("text").mapInArrow(memory_returned(_evidence), "step bigint, n bigint")
             .groupBy("step").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(STEPS)
     for step, n in rows:
@@ -159,7 +160,7 @@ def with_secrets(docs: DataFrame, limit: float) -> DataFrame:
     rest = [c for c in docs.columns if c not in ("text", "spans")]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("row"), "text")
     schema = rows.select("row", F.lit(None).cast(SPANS).alias("spans")).schema
-    return rows.mapInArrow(run, schema).select(*[F.col("row").getField(c).alias(c) for c in rest], "spans")
+    return rows.mapInArrow(memory_returned(run), schema).select(*[F.col("row").getField(c).alias(c) for c in rest], "spans")
 
 
 def redacted(docs: DataFrame, limit: float) -> DataFrame:
@@ -171,4 +172,4 @@ def redacted(docs: DataFrame, limit: float) -> DataFrame:
                      for text in batch.column("text").to_pylist()]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(memory_returned(run), docs.schema)
