@@ -19,7 +19,7 @@ from strata.jobs.common import (
     table,
 )
 from strata.jobs.reports import SILVER_ROOT
-from strata.operators import coerce_types, new_rows
+from strata.operators import coerce_types, new_rows, with_run_timestamp
 from strata.plans import bronze_frame, load_bronze, load_gold_sales, load_silver, silver_frame
 from strata.plans.current_lines import merge_current_lines, read_current_lines
 from strata.plans.gold_customer import customer_summary
@@ -35,6 +35,7 @@ from strata.plans.runs import (
     Run,
     counts_by_date,
     load_schedule,
+    silver_since,
     summaries_as_of_runs,
     summary_from_counts,
 )
@@ -177,9 +178,9 @@ def customer_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFr
             "line", row_digest(EXPORT_COLUMNS)).select(*compare).distinct()
         seen = in_partitions_of(read_or_empty(spark, seen_path, _SEEN_SCHEMA, verify=False), batch)
         fresh = new_rows(batch, seen, compare)
-        staged = f"{layout.root}/state/fresh_{run.run_id}"
-        write_table(fresh, staged, "errorifexists")
-        fresh = spark.read.schema(_SEEN_SCHEMA).parquet(staged)
+        fresh_path = f"{layout.root}/state/fresh_{run.run_id}"
+        write_table(fresh, fresh_path, "errorifexists")
+        fresh = spark.read.schema(_SEEN_SCHEMA).parquet(fresh_path)
         write_table(fresh, seen_path, "append", PARTITION_KEYS)
         new_counts = counts_by_date(coerce_types(fresh, dates=["order_date"]))
         merged = new_counts if counts is None else counts.unionByName(new_counts)
@@ -213,25 +214,36 @@ _REPLAY_RESULT = T.StructType([
 
 def load_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the run schedule in order on one sales table that starts as
-    the prior sales: each run sees the lines landed before its cut-off, builds
-    silver from them, appends its delta stamped with its own clock and counts
-    its customer summary. One row of counts per run."""
+    the prior sales: each run sees the lines landed before its cut-off, takes
+    silver of them, appends its delta stamped with its own clock and counts
+    its customer summary. One row of counts per run.
+
+    Silver is built once for all runs, each row beside the time its first copy landed.
+    The sales table holds the shipments of earlier runs, so a run compares only rows
+    that none of them saw."""
     layout = fresh_layout(spark, "load_run_replay")
     seed_sales_target(spark, tables_dir, layout)
     schedule = load_schedule(table(spark, tables_dir, "load_runs"))
     landed = landing(spark, tables_dir)
+    if not schedule:
+        return spark.createDataFrame([], _REPLAY_RESULT)
+    silver_path = f"{layout.root}/runs/silver"
+    last = max(run.landed_until for run in schedule)
+    write_table(silver_since(landed.where(F.col("landed_at") < F.lit(last)), schedule[0].run_ts),
+                silver_path, "errorifexists")
+    stored = spark.read.parquet(silver_path)
     results = []
+    seen_until = None
     for run in schedule:
-        visible = landed.where(F.col("landed_at") < F.lit(run.landed_until))
-        silver_path = f"{layout.root}/runs/{run.run_id}/silver"
-        silver_rows = write_counted(silver_frame(bronze_frame(visible, run.run_ts), run.run_ts),
-                                    silver_path, "errorifexists")
-        silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
-        appended, _ = load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run.run_ts,
+        visible = F.col("landed_at") < F.lit(run.landed_until)
+        silver = with_run_timestamp(stored.where(visible), run.run_ts)
+        unseen = silver if seen_until is None else silver.where(F.col("landed_at") >= F.lit(seen_until))
+        seen_until = max(seen_until or run.landed_until, run.landed_until)
+        appended, _ = load_gold_sales(spark, unseen, layout.sales, layout.silver_lineage, run.run_ts,
                                       layout.staging(f"sales_delta_{run.run_id}"))
         target_rows = read_partitioned(spark, layout.sales, GOLD_SALES_SCHEMA).count()
         customers = customer_summary(silver, run.as_of, run.run_ts, layout.silver_lineage).count()
-        results.append((run.run_id, visible.count(), silver_rows, appended, target_rows,
+        results.append((run.run_id, landed.where(visible).count(), silver.count(), appended, target_rows,
                         customers))
     return spark.createDataFrame(results, _REPLAY_RESULT)
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import days_since, name_part
 from strata.operators import coerce_types, dedupe_rows, snake_case_columns
+from strata.plans.bronze import bronze_frame
 from strata.plans.gold_customer import WINDOWS
-from strata.plans.silver import data_columns
+from strata.plans.silver import data_columns, silver_shape
 from strata.schemas import CUSTOMER_GROUP, CUSTOMER_SUMMARY_COLUMNS
 
 
@@ -32,6 +33,16 @@ def load_schedule(runs: DataFrame) -> list[Run]:
             for r in runs.orderBy("run_id").collect()]
 
 
+def silver_since(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Silver rows of ``landing`` with ``landed_at``, the time from which each is known:
+    that of its first copy, whose source file it names."""
+    data = data_columns(landing)
+    first = (landing.groupBy(*data).agg(F.min(F.struct("landed_at", "source_file")).alias("first"))
+             .select(*data, "first.source_file", "first.landed_at"))
+    bronze = bronze_frame(first.withColumnRenamed("landed_at", "known_from"), run_ts).drop("source_file")
+    return silver_shape(bronze, run_ts).withColumnRenamed("known_from", "landed_at")
+
+
 def _run_index(landed_at: Column, schedule: Sequence[Run]) -> Column:
     """1-based position of the first run whose cut-off is after ``landed_at``."""
     expr = None

@@ -45,10 +45,18 @@ def silver_frame(bronze: DataFrame, run_ts: dt.datetime,
 
     The plan has one shuffle (the dedupe); everything else is a projection.
     """
-    data = data_columns(bronze)
     keys = [k for k in PARTITION_KEYS if k in bronze.columns]
-    deduped = dedupe_rows(bronze, data, carry=keys, lineage=FILE_PATH)
-    named = snake_case_columns(deduped)
+    deduped = dedupe_rows(bronze, data_columns(bronze), carry=keys, lineage=FILE_PATH)
+    return silver_shape(deduped, run_ts, dates, amounts, date_format)
+
+
+def silver_shape(distinct: DataFrame, run_ts: dt.datetime,
+                 dates: Sequence[str] = ("order_date", "ship_date"),
+                 amounts: Sequence[str] = ("sales",),
+                 date_format: str = "dd/MM/yyyy") -> DataFrame:
+    """Steps 2 to 5 of ``silver_frame``, for bronze rows that are known to be distinct."""
+    keys = [k for k in PARTITION_KEYS if k in distinct.columns]
+    named = snake_case_columns(distinct)
     typed = coerce_types(named, dates=dates, amounts=amounts, date_format=date_format)
     padded = pad_partition_keys(typed, ("month", "day"))
     stamped = with_run_timestamp(padded, run_ts)
