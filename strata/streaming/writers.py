@@ -21,7 +21,7 @@ from strata.operators import coerce_types, new_rows, with_run_timestamp
 from strata.plans.bronze import bronze_frame
 from strata.plans.gold_sales import in_partitions_of, shipment_tuples
 from strata.plans.runs import counts_by_date, summary_from_counts
-from strata.plans.silver import silver_frame
+from strata.plans.silver import silver_frame, silver_shape
 from strata.schemas import (
     CUSTOMER_GROUP,
     EXPORT_COLUMNS,
@@ -137,16 +137,18 @@ class SilverDedupeWriter:
         self.seen = SeenRows(f"{state_root}/seen_rows")
 
     def append(self, fresh: DataFrame) -> None:
-        """Appends new landed rows as silver rows, without those that a stopped
+        """Appends new landed rows, which are distinct, as silver rows, without those that a stopped
         try of the same batch has appended already."""
         spark = fresh.sparkSession
         now = _now()
-        rows = silver_frame(bronze_frame(fresh, now), now).drop("execution_datetime")
+        rows = silver_shape(bronze_frame(fresh, now), now).drop("execution_datetime")
         silver = read_or_empty(spark, self.silver_path, SILVER_SCHEMA, verify=False)
         # Only a file of this batch can have left such rows.
         files = fresh.select(F.col("source_file").alias("file_path")).distinct()
         left = in_partitions_of(silver, rows).join(files, "file_path", "left_semi")
-        missing = with_run_timestamp(rows.exceptAll(left.select(*rows.columns)), now)
+        if not left.isEmpty():
+            rows = rows.exceptAll(left.select(*rows.columns))
+        missing = with_run_timestamp(rows, now)
         write_table(missing.select(*SILVER_SCHEMA.names), self.silver_path, "append",
                     PARTITION_KEYS)
 
