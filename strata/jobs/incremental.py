@@ -52,6 +52,7 @@ from strata.sources import read_or_empty, read_partitioned, write_table
 from strata.sources.files import data_files
 from strata.sources.writers import write_counted
 from strata.streaming import CustomerSummaryWriter
+from strata.workspace import staged
 
 # Clock of the earlier run that built the layers an incremental job starts from.
 EARLIER_RUN_TS = dt.datetime(2024, 7, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -255,7 +256,7 @@ def gold_sales_rerun_unchanged(spark: SparkSession, tables_dir: str,
     nothing and writes no file. Returns the target rows after both."""
     layout = fresh_layout(spark, "gold_sales_rerun_unchanged")
     seed_sales_target(spark, tables_dir, layout)
-    silver = silver_frame(bronze_frame(landing(spark, tables_dir), run_ts), run_ts)
+    silver = staged(silver_frame(bronze_frame(landing(spark, tables_dir), run_ts), run_ts), "silver")
     load_gold_sales(spark, silver, layout.sales, layout.silver_lineage, run_ts,
                     layout.staging("sales_delta_1"))
     before = data_files(spark, layout.sales)
