@@ -28,6 +28,7 @@ from strata.sources import (
     write_table,
 )
 from strata.sources.files import data_files
+from strata.workspace import staged
 
 
 def parquet_scan_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def append_if_nonempty_job(spark: SparkSession, tables_dir: str,
     appends it all, the second appends nothing and adds no file."""
     layout = fresh_layout(spark, "append_if_nonempty")
     seed_sales_target(spark, tables_dir, layout)
-    silver = silver_rows(spark, tables_dir, run_ts)
+    silver = staged(silver_rows(spark, tables_dir, run_ts), "silver")
     results = []
     for call in (1, 2):
         target = read_or_empty(spark, layout.sales, GOLD_SALES_SCHEMA)
