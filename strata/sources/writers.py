@@ -30,7 +30,8 @@ def _check_mode(mode: str) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (),
                 on_missing: str = "flat", max_records_per_file: int | None = None,
-                replace_partitions: bool = False, counted: Observation | None = None) -> None:
+                replace_partitions: bool = False, counted: Observation | None = None,
+                in_place: bool = False) -> None:
     """Writes ``df`` as Parquet under ``path``.
 
     ``mode`` is one of append, overwrite, ignore, errorifexists; anything else
@@ -49,6 +50,9 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
     rows fall in (dynamic partition overwrite) and leaves all others as they
     are; new files are staged in a hidden folder until the job commits.
 
+    With ``in_place`` the rows are not moved before the write. It is meant for rows that
+    already lie together by key, as after ``repartitionByRange``.
+
     An append to a table that a stream's file sink writes raises ``ValueError``:
     readers would not see the rows.
 
@@ -74,7 +78,7 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
         warnings.warn(f"partition columns {missing} are missing; writing {path} unpartitioned",
                       UserWarning, stacklevel=2)
         keys = []
-    writer_df = df.hint("rebalance", *keys) if keys else df
+    writer_df = df.hint("rebalance", *keys) if keys and not in_place else df
     if counted:
         writer_df = writer_df.observe(counted, F.count(F.lit(1)).alias("n"))
     overwrite_mode = "dynamic" if replace_partitions and keys else "static"

@@ -69,7 +69,8 @@ class SeenRows:
 
     Rows are compared on the text of all export columns, nulls matching, so two
     rows whose amounts both fail to parse stay two rows. Copies share their date
-    text: a batch is compared only with the order months it has rows of.
+    text: a batch is compared only with the order months it has rows of, and earlier rows
+    are moved as digests.
     """
 
     def __init__(self, path: str):
@@ -80,20 +81,25 @@ class SeenRows:
         Of several copies the first landed stays, then the smallest source file."""
         spark = batch.sparkSession
         pieces = date_pieces("order_date")
-        rows = batch.select(*LANDING_SCHEMA.names, *[pieces[k].alias(k) for k in _MONTH_KEYS])
+        digest = row_digest(EXPORT_COLUMNS)
+        days = [pieces[k].alias(k) for k in PARTITION_KEYS]
+        rows = batch.select(*LANDING_SCHEMA.names, *days)
         earlier = _stored(spark, self.path, _SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
-        earlier = in_partitions_of(earlier, rows, _MONTH_KEYS).drop(BATCH)
+        earlier = in_partitions_of(earlier, rows, _MONTH_KEYS).select("row_id", *days, digest.alias("seen"))
+        # Ranges of days: grouping and both writes by date then need no other shuffle. The row
+        # number lets a range end within a large day.
+        by_day = [*PARTITION_KEYS, "row_id"]
+        first = F.struct("landed_at", "source_file", *EXPORT_COLUMNS)
         fresh = (
-            rows.withColumn("seen", F.lit(False))
-            .unionByName(earlier.withColumn("seen", F.lit(True)))
-            .groupBy(*EXPORT_COLUMNS, *_MONTH_KEYS)
-            .agg(F.bool_or("seen").alias("seen"),
-                 F.min(F.struct("landed_at", "source_file")).alias("first"))
-            .where(~F.col("seen"))
-            .select(*EXPORT_COLUMNS, "first.source_file", "first.landed_at", *_MONTH_KEYS)
+            rows.unionByName(earlier, allowMissingColumns=True)
+            .repartitionByRange(*by_day)
+            .groupBy(*by_day, F.coalesce("seen", digest).alias("line"))
+            .agg(F.count("seen").alias("earlier"), F.min(first).alias("first"))
+            .where("earlier = 0")
+            .select("first.*", *_MONTH_KEYS)
         )
         folder = f"{self.path}/{BATCH}={batch_id}"
-        write_table(fresh, folder, "overwrite", _MONTH_KEYS)
+        write_table(fresh, folder, "overwrite", _MONTH_KEYS, in_place=True)
         stored = T.StructType([f for f in _SEEN_SCHEMA.fields if f.name != BATCH])
         return spark.read.schema(stored).parquet(folder).select(*LANDING_SCHEMA.names)
 
@@ -146,11 +152,12 @@ class SilverDedupeWriter:
         # Only a file of this batch can have left such rows.
         files = fresh.select(F.col("source_file").alias("file_path")).distinct()
         left = in_partitions_of(silver, rows).join(files, "file_path", "left_semi")
-        if not left.isEmpty():
+        retried = not left.isEmpty()
+        if retried:
             rows = rows.exceptAll(left.select(*rows.columns))
         missing = with_run_timestamp(rows, now)
         write_table(missing.select(*SILVER_SCHEMA.names), self.silver_path, "append",
-                    PARTITION_KEYS)
+                    PARTITION_KEYS, in_place=not retried)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.append(self.seen.add(batch, batch_id))

@@ -17,6 +17,7 @@ from strata.streaming import (
     SilverDedupeWriter,
     landing_stream,
     start_bronze_stream,
+    writers,
 )
 from strata.streaming.writers import SeenRows
 from tests.helpers import spark_rows
@@ -113,6 +114,26 @@ def test_lines_with_different_unreadable_amounts_stay_apart(spark, tmp_root):
     assert sorted(r.file_path for r in got.collect()) == ["f1", "f1", "f2"]
 
 
+def test_whole_rows_are_shuffled_once(spark, tmp_root, monkeypatch):
+    plans, write = [], writers.write_table
+
+    def noted(df, *args, in_place=False, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        assert in_place
+        write(df, *args, in_place=in_place, **kwargs)
+
+    monkeypatch.setattr(writers, "write_table", noted)
+    writer = SilverDedupeWriter(os.path.join(tmp_root, "silver"), os.path.join(tmp_root, "state"))
+    for i, files in enumerate((["f1", "f3"], ["f2", "f4"])):
+        writer(landed(spark, [("A", "1", f) for f in files] + [(f, "1", f) for f in files]), i)
+    assert [plan.count("Exchange rangepartitioning") for plan in plans] == [1, 0, 1, 0]
+    assert not any("product_name#" in line for plan in plans for line in plan.splitlines()
+                   if "Exchange hashpartitioning" in line)
+    silver = read_partitioned(spark, writer.silver_path, SILVER_SCHEMA)
+    assert sorted((r.order_id, r.file_path) for r in silver.collect()) == [
+        ("A", "f1"), ("f1", "f1"), ("f2", "f2"), ("f3", "f3"), ("f4", "f4")]
+
+
 def test_unreadable_state_is_no_empty_state(spark, tmp_root):
     folder = os.path.join(tmp_root, "state", "seen_rows", "batch_id=0")
     os.makedirs(folder)
