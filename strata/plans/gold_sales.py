@@ -79,11 +79,11 @@ def in_partitions_of(table: DataFrame, rows: DataFrame,
                      keys: Iterable[str] = PARTITION_KEYS) -> DataFrame:
     """The rows of ``table`` in partitions that ``rows`` has keys of.
 
-    A semi-join on the partition columns alone: the keys stay in Spark whatever
-    their number, and Spark can prune the table's partitions with them at run time.
+    A semi-join on the partition columns alone. There are few keys beside rows, so they go to
+    every task and the table isn't shuffled; Spark can also prune its partitions with them.
     """
     touched = rows.select(partition_key(keys).alias("_touched")).distinct()
-    return table.join(touched, partition_key(keys) == F.col("_touched"), "left_semi")
+    return table.join(F.broadcast(touched), partition_key(keys) == F.col("_touched"), "left_semi")
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:

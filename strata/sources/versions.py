@@ -59,22 +59,24 @@ def clear(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def finish_replacement(spark: SparkSession, path: str, schema: T.StructType,
-                       keys: Sequence[str] = PARTITION_KEYS) -> None:
+                       keys: Sequence[str] = PARTITION_KEYS, in_place: bool = False) -> None:
     """Carries on a replacement of partitions that was stopped; without one nothing happens."""
     rows = read_or_empty(spark, f"{path}_replacement", schema, verify=False, partition_keys=())
     if not rows.isEmpty():
-        write_table(rows, path, "overwrite", keys, replace_partitions=True)
+        write_table(rows, path, "overwrite", keys, replace_partitions=True, in_place=in_place)
         clear(spark, f"{path}_replacement", schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
+def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS,
+                       in_place: bool = False) -> None:
     """Replaces the partitions of ``path`` that ``rows`` fall in, all others stay.
 
     The rows, which may come from the partitions they replace, are first stored at
     ``<path>_replacement``. After a stop the next call, or ``finish_replacement``, replaces the
-    partitions from there.
+    partitions from there. ``in_place`` is meant for rows that lie together by key, as in
+    ``write_table``.
     """
     spark = rows.sparkSession
     finish_replacement(spark, path, rows.schema, keys)
     write_table(rows, f"{path}_replacement", "overwrite")
-    finish_replacement(spark, path, rows.schema, keys)
+    finish_replacement(spark, path, rows.schema, keys, in_place)
