@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, RUN_TS, landing, prior_sales
 from strata.jobs.layers import silver_plan
-from strata.plans import Layout, bronze_frame, load_gold_sales, run_layers, shipment_candidates, silver_frame
+from strata.plans import Layout, bronze_frame, erasure, load_gold_sales, run_layers, shipment_candidates, silver_frame
 from strata.plans import repair as repairs
 from strata.plans.compaction import compact_table
 from strata.plans.erasure import erase_customer
@@ -133,3 +134,18 @@ def test_replacement_survives_a_stop(spark, tmp_root, monkeypatch):
         versions.replace_partitions(new, path)
     versions.finish_replacement(spark, path, new.schema)
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 3, 10]
+
+
+def test_emptied_days_are_written_at_once(spark, tmp_root, monkeypatch):
+    path, together = os.path.join(tmp_root, "sales"), threading.Barrier(2, timeout=60)
+    days = [(order, "2024", "05", day) for order, day in (("A", "01"), ("A", "02"), ("B", "03"))]
+    spark.createDataFrame(days, "order_id string, year string, month string, day string").write.partitionBy(
+        "year", "month", "day").parquet(path)
+
+    def met(*args):
+        together.wait()
+        versions.clear(*args)
+
+    monkeypatch.setattr(erasure, "clear", met)
+    erasure.delete_orders(spark, path, spark.createDataFrame([("A",)], "order_id string"))
+    assert [r.order_id for r in spark.read.parquet(path).collect()] == ["B"]
